@@ -25,7 +25,10 @@ def month_start(date: Column) -> Column:
 
 
 def hour_of_time(time_text: Column) -> Column:
-    """Hour 0-23 of an ``H:mm:ss`` time string; NULL if NULL or malformed."""
-    matched = time_text.rlike(TIME_PATTERN)
+    """Hour 0-23 of an ``H:mm:ss`` time string; NULL if NULL or malformed.
+
+    One regular-expression pass: a text that does not match extracts as the
+    empty string, which ``try_cast`` turns into NULL.
+    """
     hour = F.regexp_extract(time_text, TIME_PATTERN, 1).try_cast("int")
-    return F.when(matched & (hour <= 23), hour).cast("int")
+    return F.when(hour <= 23, hour)
