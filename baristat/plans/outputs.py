@@ -10,6 +10,7 @@ that was writing, never the work behind a finished table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,13 +45,22 @@ def manifest(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     return out
 
 
+# Independent output tables are written by this many concurrent Spark jobs, so
+# small tables do not leave executors idle while one job finishes.
+CONCURRENT_WRITES = 4
+
+
 def write_all(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write each named output to ``out_dir/<name>`` and return the manifest."""
-    tables = {}
-    for name, df in outputs.items():
-        path = f"{out_dir}/{name}"
-        write_table(df, path)
-        tables[name] = path
+    """Write each named output to ``out_dir/<name>`` and return the manifest.
+
+    The outputs do not depend on each other, so they are submitted as
+    concurrent Spark jobs from a few driver threads.
+    """
+    tables = {name: f"{out_dir}/{name}" for name in outputs}
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        done = [pool.submit(write_table, df, tables[name]) for name, df in outputs.items()]
+        for future in done:
+            future.result()
     return manifest(spark, tables)
 
 

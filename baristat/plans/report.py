@@ -29,14 +29,20 @@ def slice_sales(
     stores: Sequence[str] | None = None,
     start=None,
     end=None,
+    **selected: str | Sequence[str],
 ) -> DataFrame:
-    """Apply the store slicer and an inclusive date range to the transaction rows.
+    """Apply the store slicer, an inclusive date range and other visuals' selections.
 
     ``stores`` are matched as exact bytes; ``None`` keeps every store. Rows with
-    no date never pass a date range. The predicates reach the Parquet scan, so a
+    no date never pass a date range. ``selected`` adds selections made by
+    clicking another visual, as column = value or column in values (for example
+    ``product_category="Tea"``). The predicates reach the Parquet scan, so a
     narrow selection skips row groups.
     """
     sliced = sales
+    for column, value in selected.items():
+        choices = [value] if isinstance(value, str) else list(value)
+        sliced = sliced.where(F.col(column).isin(choices))
     if stores is not None:
         sliced = sliced.where(F.col(STORE).isin(list(stores)))
     if start is not None:
@@ -57,6 +63,31 @@ def mean_quantity() -> Column:
     return round_ratio(F.sum("transaction_qty"), F.count("transaction_qty"))
 
 
+def total_revenue(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Total Revenue measure under the grouping ``by`` (empty for one total)."""
+    return summarize(sales, list(by), {"total_revenue": revenue()})
+
+
+def total_units_sold(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Total Units Sold measure under the grouping ``by``."""
+    return summarize(sales, list(by), {"total_units_sold": units()})
+
+
+def transaction_records(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Transaction Records measure (distinct non-NULL ids) under the grouping ``by``."""
+    return summarize(sales, list(by), {"transaction_records": records()})
+
+
+def avg_record_value(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Average Record Value measure: mean line value, not an order value."""
+    return summarize(sales, list(by), {"avg_record_value": mean_line_value()})
+
+
+def avg_record_quantity(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Average Record Quantity measure: mean units per record."""
+    return summarize(sales, list(by), {"avg_record_quantity": mean_quantity()})
+
+
 def calculated_columns(sales: DataFrame) -> DataFrame:
     """Every transaction row with the report's derived columns.
 
@@ -94,20 +125,20 @@ def revenue_breakdown(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     return summarize(sales, list(by), {"revenue": revenue()}).orderBy(F.desc("revenue"), *by)
 
 
-def monthly_revenue_trend(sales: DataFrame) -> DataFrame:
-    """Revenue per store and calendar month."""
+def monthly_revenue_trend(sales: DataFrame, by: Sequence[str] = (STORE,)) -> DataFrame:
+    """Revenue per calendar month under the grouping ``by`` (per store by default)."""
     return summarize(
         dated(sales),
-        [STORE, month_start(F.col("transaction_date")).alias("month_start")],
+        [*by, month_start(F.col("transaction_date")).alias("month_start")],
         {"revenue": revenue()},
     )
 
 
-def monthly_transaction_trend(sales: DataFrame) -> DataFrame:
-    """Distinct transaction records per store and calendar month."""
+def monthly_transaction_trend(sales: DataFrame, by: Sequence[str] = (STORE,)) -> DataFrame:
+    """Distinct transaction records per calendar month under the grouping ``by``."""
     return summarize(
         dated(sales),
-        [STORE, month_start(F.col("transaction_date")).alias("month_start")],
+        [*by, month_start(F.col("transaction_date")).alias("month_start")],
         {"records": records()},
     )
 
@@ -127,35 +158,38 @@ def store_scorecard(sales: DataFrame) -> DataFrame:
     )
 
 
-def top_products_by_revenue(sales: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` highest-revenue product names of the whole selection, ties kept.
+def top_products_by_revenue(
+    sales: DataFrame, n: int = 5, product: str = "product_detail"
+) -> DataFrame:
+    """The ``n`` highest-revenue products of the whole selection, ties kept.
 
-    The rank is global, not per store; Spark keeps only each partition's
-    leading rows before bringing the per-product totals together.
+    ``product`` is the product level (name by default; type or category also
+    work). The rank is global, not per store; Spark keeps only each
+    partition's leading rows before bringing the per-product totals together.
     """
-    per_product = summarize(sales, ["product_detail"], {"revenue": revenue()})
+    per_product = summarize(sales, [product], {"revenue": revenue()})
     return rank_within(per_product, [], [F.desc("revenue")], "rank_position", top=n)
 
 
-def top_products_by_frequency(sales: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` product names with the most rows with an id, ties kept."""
-    per_product = summarize(sales, ["product_detail"], {"records": lines()})
+def top_products_by_frequency(
+    sales: DataFrame, n: int = 5, product: str = "product_detail"
+) -> DataFrame:
+    """The ``n`` products with the most rows with an id, ties kept."""
+    per_product = summarize(sales, [product], {"records": lines()})
     return rank_within(per_product, [], [F.desc("records")], "rank_position", top=n)
 
 
-def selection_product_ranks(sales: DataFrame) -> DataFrame:
+def selection_product_ranks(sales: DataFrame, product: str = "product_detail") -> DataFrame:
     """Each product's revenue rank beside its frequency rank within the selection.
 
     Pass a frame already cut by ``slice_sales``; the ranks compare each product
     with all other selected products (one row per product, a bounded input).
     """
-    per_product = summarize(
-        sales, ["product_detail"], {"revenue": revenue(), "records": lines()}
-    )
+    per_product = summarize(sales, [product], {"revenue": revenue(), "records": lines()})
     everyone = Window.orderBy(F.desc("revenue"))
     by_count = Window.orderBy(F.desc("records"))
     return per_product.select(
-        "product_detail",
+        product,
         "revenue",
         "records",
         F.rank().over(everyone).alias("revenue_rank"),
@@ -192,12 +226,17 @@ def product_ranks_with_total(sales: DataFrame) -> DataFrame:
     )
 
 
-def avg_daily_records(sales: DataFrame) -> DataFrame:
-    """Rows with an id per trading day, per store (the report's daily activity)."""
-    daily = summarize(dated(sales), [STORE, "transaction_date"], {"n": lines()})
+def avg_daily_records(sales: DataFrame, by: Sequence[str] = (STORE,)) -> DataFrame:
+    """Rows with an id per trading day under the grouping ``by`` (per store by default).
+
+    A day's count is the combined count of all rows of the group that day; days
+    without rows are not counted.
+    """
+    keys = list(by)
+    daily = summarize(dated(sales), [*keys, "transaction_date"], {"n": lines()})
     return summarize(
         daily,
-        [STORE],
+        keys,
         {"avg_daily_records": F.sum("n").cast("double") / F.count(F.lit(1)).cast("double")},
     )
 
@@ -220,11 +259,11 @@ def avg_daily_records_by_weekday(sales: DataFrame) -> DataFrame:
     )
 
 
-def hourly_activity(sales: DataFrame) -> DataFrame:
-    """Rows with an id per store and hour of day (valid register times only)."""
+def hourly_activity(sales: DataFrame, by: Sequence[str] = (STORE,)) -> DataFrame:
+    """Rows with an id per hour of day under the grouping ``by`` (valid register times only)."""
     hour = hour_of_time(F.col("transaction_time"))
     return summarize(
-        sales.where(hour.isNotNull()), [STORE, hour.alias("hour")], {"records": lines()}
+        sales.where(hour.isNotNull()), [*by, hour.alias("hour")], {"records": lines()}
     )
 
 

@@ -27,3 +27,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/baristat/{job}/{uuid.uuid4().hex}"
+
+
+def scale_settings(shuffle_partitions: int) -> dict[str, str]:
+    """Spark settings the analyses are planned for on large inputs.
+
+    Adaptive execution re-plans at runtime: it merges small shuffle partitions,
+    splits skewed ones (a store or product holding a large share of the rows)
+    and turns a shuffle join into a broadcast join when one side turns out to
+    be small. ``shuffle_partitions`` should give shuffle partitions of roughly
+    100-200 MB at the input's size.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+        "spark.sql.parquet.filterPushdown": "true",
+    }
