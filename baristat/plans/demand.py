@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from baristat.functions.calendar import hour_of_time, weekday_number
-from baristat.functions.measures import lines
-from baristat.functions.numeric import round_ratio
+from baristat.functions.measures import lines, revenue, units
+from baristat.functions.numeric import round_ratio, scaled_integer
 from baristat.operators import baseline
 from baristat.operators.summarize import summarize
 from baristat.plans.report import hourly_activity
@@ -63,6 +63,42 @@ def store_weekday_hour_activity(sales: DataFrame) -> DataFrame:
     )
 
 
+def weekday_hour_revenue(sales: DataFrame) -> DataFrame:
+    """Revenue per store, weekday and hour, for staffing by value rather than count.
+
+    Same cells and divisor as ``store_weekday_hour_activity``: dated rows with a
+    readable register time, and the store's trading days of that weekday from
+    all its dated rows. ``avg_revenue_per_day`` is the exact revenue divided by
+    those days, rounded once to cents; NULL when no row of the cell has a price
+    and quantity.
+    """
+    d = F.col("transaction_date")
+    hour = hour_of_time(F.col("transaction_time"))
+    cells = summarize(
+        sales.where(d.isNotNull() & hour.isNotNull()),
+        [STORE, weekday_number(d).alias("weekday_number"), hour.alias("hour")],
+        {"revenue": revenue(), "units": units(), "lines": lines()},
+    )
+    days = summarize(
+        sales.where(d.isNotNull()).select(STORE, "transaction_date").distinct(),
+        [STORE, weekday_number(d).alias("weekday_number")],
+        {"trading_days": F.count(F.lit(1))},
+    )
+    joined = cells.join(days, [STORE, "weekday_number"], "inner")
+    return joined.select(
+        STORE,
+        "weekday_number",
+        "hour",
+        "revenue",
+        "units",
+        "lines",
+        "trading_days",
+        round_ratio(
+            scaled_integer(F.col("revenue"), 2), F.col("trading_days") * F.lit(100)
+        ).alias("avg_revenue_per_day"),
+    )
+
+
 def extreme_days_per_store(sales: DataFrame, calendar: DataFrame, k: int = 3) -> DataFrame:
     """Each store's ``k`` busiest and ``k`` quietest trading days, with any holiday name.
 

@@ -292,6 +292,10 @@ def hourly_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.hourly_category_mix(_sales(spark, data_dir))
 
 
+def price_rise_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.price_rise_response(_sales(spark, data_dir), weeks=4)
+
+
 # Demand.
 
 
@@ -311,6 +315,10 @@ def peak_hours_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.peak_hours_per_store(_sales(spark, data_dir), k=3)
 
 
+def weekday_hour_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.weekday_hour_revenue(_sales(spark, data_dir))
+
+
 def weekday_holiday_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.weekday_holiday_demand_model(_sales(spark, data_dir), _calendar(spark, data_dir))
 
@@ -330,6 +338,14 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_null_profile(_sales(spark, data_dir))
 
 
+def lines_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.lines_per_record(_sales(spark, data_dir))
+
+
+def store_trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.store_trading_gaps(_sales(spark, data_dir))
+
+
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.exact_duplicate_rows(_sales(spark, data_dir))
 

@@ -91,6 +91,81 @@ def price_points_per_product(sales: DataFrame) -> DataFrame:
     )
 
 
+def price_changes(sales: DataFrame) -> DataFrame:
+    """The days on which a product's price changed: a new price came in after an old one went.
+
+    Among rows with a price and a date, and leaving out zero prices (free
+    lines), a price first seen on day D marks a change when some other price of
+    the product was last seen before D. A price merely first sold a little
+    after the product's first day, while all earlier prices stay in use, is a
+    price already on the list, not a change. One row per (product, change date)
+    with the sorted new prices. Built from one row per product and price, so
+    the window over a product is as small as its price list.
+    """
+    d = F.col("transaction_date")
+    points = (
+        sales.where((F.col("unit_price") > 0) & d.isNotNull())
+        .groupBy("product_id", "unit_price")
+        .agg(F.min(d).alias("first_date"), F.max(d).alias("last_date"))
+    )
+    earliest_retired = F.min("last_date").over(Window.partitionBy("product_id"))
+    new = points.select("*", earliest_retired.alias("_earliest_last")).where(
+        F.col("_earliest_last") < F.col("first_date")
+    )
+    return new.groupBy("product_id", F.col("first_date").alias("change_date")).agg(
+        F.sort_array(F.collect_list("unit_price")).alias("new_prices")
+    )
+
+
+def price_rise_response(sales: DataFrame, weeks: int = 4) -> DataFrame:
+    """Units and records per product in each of the ``weeks`` weeks before and after a price change.
+
+    Weeks are counted from the change date: ``week_offset`` -1 is the seven days
+    before it, 0 the change day and the six after. ``units`` sums quantities,
+    ``lines`` counts rows and ``records`` the distinct transaction ids of the
+    product in that week; a week without sales has no row.
+
+    Each change is expanded into the days of its window (``14 * weeks`` rows per
+    change), and the rows are joined to it on (product, date): an equality join
+    that spreads a product over its days instead of a range join per product.
+    The change table is small (a few rows per product), so size-based planning
+    broadcasts it; otherwise both sides shuffle on (product, date).
+    """
+    span = 7 * weeks
+    window_days = price_changes(sales).select(
+        "product_id",
+        "change_date",
+        "new_prices",
+        F.explode(F.sequence(F.lit(-span), F.lit(span - 1))).alias("_day"),
+    )
+    window_days = window_days.select(
+        "product_id",
+        "change_date",
+        "new_prices",
+        F.date_add("change_date", F.col("_day")).alias("transaction_date"),
+        F.floor(F.col("_day") / F.lit(7)).cast("int").alias("week_offset"),
+    )
+    rows_in = sales.where(F.col("transaction_date").isNotNull()).select(
+        "product_id", "transaction_date", "transaction_id", "transaction_qty"
+    )
+    joined = rows_in.join(window_days, ["product_id", "transaction_date"], "inner")
+    weekly = summarize(
+        joined,
+        ["product_id", "change_date", "new_prices", "week_offset"],
+        {"units": units(), "lines": rows(), "records": F.count_distinct("transaction_id")},
+    )
+    return weekly.select(
+        "product_id",
+        "change_date",
+        "new_prices",
+        "week_offset",
+        F.date_add("change_date", F.col("week_offset") * F.lit(7)).alias("week_start"),
+        "units",
+        "lines",
+        "records",
+    )
+
+
 def detail_names_across_categories(sales: DataFrame) -> DataFrame:
     """Product names found under two or more categories, with those categories.
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from baristat.functions.calendar import month_start
+from baristat.functions.numeric import round_ratio
 from baristat.schema import TRANSACTION_COLUMNS
 
 # Leading or trailing white space of a text value.
@@ -122,3 +124,85 @@ def store_name_variants(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(store).alias("variants"),
         main.alias("is_main"),
     )
+
+
+def lines_per_record(sales: DataFrame) -> DataFrame:
+    """How many product lines a transaction record holds, per store and calendar month.
+
+    The basket-size view that record counts hide. Rows need an id and a date; an
+    id is counted within each store and month it appears in, repeated rows each
+    count as a line. One row per (store, month, lines per record) with the
+    number of records of that size and their share of the store-month's records.
+
+    Two aggregates: lines per (store, month, id), combined map-side so a
+    many-line id costs one partial row per input partition, then records per
+    basket size. The share window runs over that small result only.
+    """
+    d = F.col("transaction_date")
+    baskets = (
+        sales.where(F.col("transaction_id").isNotNull() & d.isNotNull())
+        .groupBy("store_location", month_start(d).alias("month_start"), "transaction_id")
+        .agg(F.count(F.lit(1)).alias("lines_per_record"))
+    )
+    sizes = baskets.groupBy("store_location", "month_start", "lines_per_record").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    store_month = Window.partitionBy("store_location", "month_start")
+    return sizes.select(
+        "store_location",
+        "month_start",
+        "lines_per_record",
+        "records",
+        round_ratio(F.col("records") * F.lit(100), F.sum("records").over(store_month)).alias(
+            "share_pct"
+        ),
+    )
+
+
+def store_trading_gaps(sales: DataFrame) -> DataFrame:
+    """Each store's trading span and every run of calendar days without rows inside it.
+
+    One row per gap: the store's first and last trading day, its number of
+    trading days, and the gap's first and last empty day and length. A store
+    with no gap gets one row with the gap columns NULL. A long gap suggests a
+    closure, scattered one-day gaps missing data.
+
+    The table of trading days (one row per store and date) is bounded by the
+    calendar, not by the number of rows, so the per-store window stays small
+    however many lines a busy store rings up.
+    """
+    days = (
+        sales.where(F.col("transaction_date").isNotNull())
+        .select("store_location", "transaction_date")
+        .distinct()
+    )
+    store = Window.partitionBy("store_location")
+    previous = F.lag("transaction_date").over(store.orderBy("transaction_date"))
+    stepped = days.select(
+        "store_location",
+        "transaction_date",
+        F.date_diff(F.col("transaction_date"), previous).alias("_step"),
+        F.min("transaction_date").over(store).alias("first_trading_day"),
+        F.max("transaction_date").over(store).alias("last_trading_day"),
+        F.count(F.lit(1)).over(store).alias("trading_days"),
+    )
+    is_gap = F.coalesce(F.col("_step") > 1, F.lit(False))
+    flagged = stepped.select(
+        "*",
+        is_gap.alias("_gap"),
+        F.sum(is_gap.cast("int")).over(store).alias("_gaps"),
+    )
+    kept = flagged.where(
+        F.col("_gap")
+        | ((F.col("_gaps") == 0) & (F.col("transaction_date") == F.col("first_trading_day")))
+    )
+    gap = F.col("_gap")
+    return kept.select(
+        "store_location",
+        "first_trading_day",
+        "last_trading_day",
+        "trading_days",
+        F.when(gap, F.date_sub("transaction_date", F.col("_step") - 1)).alias("gap_start"),
+        F.when(gap, F.date_sub("transaction_date", 1)).alias("gap_end"),
+        F.when(gap, F.col("_step") - 1).alias("gap_days"),
+    )
