@@ -296,6 +296,10 @@ def price_rise_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_rise_response(_sales(spark, data_dir), weeks=4)
 
 
+def price_change_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.price_rise_response(_sales(spark, data_dir), weeks=4, by=("store_location",))
+
+
 # Demand.
 
 

@@ -91,7 +91,7 @@ def price_points_per_product(sales: DataFrame) -> DataFrame:
     )
 
 
-def price_changes(sales: DataFrame) -> DataFrame:
+def price_changes(sales: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The days on which a product's price changed: a new price came in after an old one went.
 
     Among rows with a price and a date, and leaving out zero prices (free
@@ -101,29 +101,40 @@ def price_changes(sales: DataFrame) -> DataFrame:
     price already on the list, not a change. One row per (product, change date)
     with the sorted new prices. Built from one row per product and price, so
     the window over a product is as small as its price list.
+
+    ``by`` names columns that split the product further, such as the store:
+    each (store, product) then has its own price history and change days.
+    Rows with a NULL in a ``by`` column are left out.
     """
     d = F.col("transaction_date")
+    keys = [*by, "product_id"]
+    kept = (F.col("unit_price") > 0) & d.isNotNull()
+    for k in by:
+        kept = kept & F.col(k).isNotNull()
     points = (
-        sales.where((F.col("unit_price") > 0) & d.isNotNull())
-        .groupBy("product_id", "unit_price")
+        sales.where(kept)
+        .groupBy(*keys, "unit_price")
         .agg(F.min(d).alias("first_date"), F.max(d).alias("last_date"))
     )
-    earliest_retired = F.min("last_date").over(Window.partitionBy("product_id"))
+    earliest_retired = F.min("last_date").over(Window.partitionBy(*keys))
     new = points.select("*", earliest_retired.alias("_earliest_last")).where(
         F.col("_earliest_last") < F.col("first_date")
     )
-    return new.groupBy("product_id", F.col("first_date").alias("change_date")).agg(
+    return new.groupBy(*keys, F.col("first_date").alias("change_date")).agg(
         F.sort_array(F.collect_list("unit_price")).alias("new_prices")
     )
 
 
-def price_rise_response(sales: DataFrame, weeks: int = 4) -> DataFrame:
+def price_rise_response(
+    sales: DataFrame, weeks: int = 4, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Units and records per product in each of the ``weeks`` weeks before and after a price change.
 
     Weeks are counted from the change date: ``week_offset`` -1 is the seven days
     before it, 0 the change day and the six after. ``units`` sums quantities,
     ``lines`` counts rows and ``records`` the distinct transaction ids of the
-    product in that week; a week without sales has no row.
+    product in that week; a week without sales has no row. With ``by`` (for
+    example the store) changes are found and counted within each group.
 
     Each change is expanded into the days of its window (``14 * weeks`` rows per
     change), and the rows are joined to it on (product, date): an equality join
@@ -132,30 +143,31 @@ def price_rise_response(sales: DataFrame, weeks: int = 4) -> DataFrame:
     broadcasts it; otherwise both sides shuffle on (product, date).
     """
     span = 7 * weeks
-    window_days = price_changes(sales).select(
-        "product_id",
+    keys = [*by, "product_id"]
+    window_days = price_changes(sales, by).select(
+        *keys,
         "change_date",
         "new_prices",
         F.explode(F.sequence(F.lit(-span), F.lit(span - 1))).alias("_day"),
     )
     window_days = window_days.select(
-        "product_id",
+        *keys,
         "change_date",
         "new_prices",
         F.date_add("change_date", F.col("_day")).alias("transaction_date"),
         F.floor(F.col("_day") / F.lit(7)).cast("int").alias("week_offset"),
     )
     rows_in = sales.where(F.col("transaction_date").isNotNull()).select(
-        "product_id", "transaction_date", "transaction_id", "transaction_qty"
+        *keys, "transaction_date", "transaction_id", "transaction_qty"
     )
-    joined = rows_in.join(window_days, ["product_id", "transaction_date"], "inner")
+    joined = rows_in.join(window_days, [*keys, "transaction_date"], "inner")
     weekly = summarize(
         joined,
-        ["product_id", "change_date", "new_prices", "week_offset"],
+        [*keys, "change_date", "new_prices", "week_offset"],
         {"units": units(), "lines": rows(), "records": F.count_distinct("transaction_id")},
     )
     return weekly.select(
-        "product_id",
+        *keys,
         "change_date",
         "new_prices",
         "week_offset",

@@ -186,3 +186,47 @@ def test_price_rise_response_brute_force_over_four_weeks(spark):
         for r in products.price_rise_response(sales(spark), weeks=4).collect()
     }
     assert got == want
+
+
+def test_price_change_by_store_keeps_each_store_history_apart(spark):
+    changes = products.price_changes(sales(spark), by=("store_location",)).collect()
+    # North moved 11 from 2.50 to 2.75 on 2024-01-08. Product 12 never changed
+    # within one store: South sold only 3.00, and "north " (a separate name)
+    # sold only 3.25, so the chain-wide change of 12 is not a store change.
+    assert sorted(tuple(r) for r in changes) == [("North", 11, D(2024, 1, 8), [P("2.75")])]
+
+
+def test_price_change_by_store_brute_force_over_four_weeks(spark):
+    rows = as_dicts(ROWS)
+    points = defaultdict(lambda: [None, None])
+    for r in rows:
+        d, price, store = r["transaction_date"], r["unit_price"], r["store_location"]
+        if d is None or price is None or price <= 0 or store is None:
+            continue
+        cell = points[(store, r["product_id"], price)]
+        cell[0] = d if cell[0] is None else min(cell[0], d)
+        cell[1] = d if cell[1] is None else max(cell[1], d)
+    change_days = defaultdict(set)
+    for (s, p, price), (first, _) in points.items():
+        if any(s2 == s and p2 == p and last < first for (s2, p2, _), (_, last) in points.items()):
+            change_days[(s, p)].add(first)
+    weeks = defaultdict(lambda: [0, 0, set()])
+    for r in rows:
+        d, key = r["transaction_date"], (r["store_location"], r["product_id"])
+        if d is None:
+            continue
+        for change in change_days.get(key, ()):
+            offset = (d - change).days
+            if -28 <= offset < 28:
+                cell = weeks[(*key, change, offset // 7)]
+                cell[0] += r["transaction_qty"] or 0
+                cell[1] += 1
+                if r["transaction_id"] is not None:
+                    cell[2].add(r["transaction_id"])
+    want = {(*k, q, n, len(ids)) for k, (q, n, ids) in weeks.items()}
+    got = {
+        (r.store_location, r.product_id, r.change_date, r.week_offset, r.units, r.lines, r.records)
+        for r in products.price_rise_response(sales(spark), weeks=4, by=("store_location",)).collect()
+    }
+    assert want
+    assert got == want
