@@ -71,7 +71,10 @@ def refresh_report_model(spark: SparkSession, sales: DataFrame, path: str) -> Da
     its columns in model order.
     """
     model = report.calculated_columns(sales)
-    write_table(model, path, ["month_start"])
+    # Rebalance on the partition column: each task then writes one or a few
+    # months instead of every month it happens to hold, and adaptive execution
+    # splits a month larger than the advisory partition size over several tasks.
+    write_table(model.hint("rebalance", "month_start"), path, ["month_start"])
     return spark.read.parquet(path).select(*model.columns)
 
 
