@@ -15,8 +15,10 @@ from baristat.functions.measures import (
     units,
 )
 from baristat.functions.numeric import pct_change, round_ratio, scaled_integer
+from baristat.functions.product_names import cup_size
 
 __all__ = [
+    "cup_size",
     "hour_of_time",
     "line_value",
     "lines",

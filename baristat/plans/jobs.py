@@ -268,6 +268,10 @@ def store_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.store_product_mix(_sales(spark, data_dir))
 
 
+def store_size_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.store_size_mix(_sales(spark, data_dir))
+
+
 def store_product_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.store_product_pricing(_sales(spark, data_dir))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from baristat.functions.calendar import hour_of_time, month_start
 from baristat.functions.measures import lines, revenue, rows, units
 from baristat.functions.numeric import round_ratio, scaled_integer
+from baristat.functions.product_names import cup_size
 from baristat.operators.summarize import dated, summarize
 from baristat.plans.analyses import revenue_vs_frequency_rank
 
@@ -50,6 +51,41 @@ def store_product_mix(sales: DataFrame) -> DataFrame:
     )
 
 
+def store_size_mix(sales: DataFrame) -> DataFrame:
+    """Cup sizes sold per store and product type, with each size's share of the type's units.
+
+    A store that sells more units per record may sell larger cups or more cups
+    per line; this separates the two. Only rows whose product name ends in a cup
+    size count. ``lines`` counts rows, ``units`` sums quantities,
+    ``units_share_pct`` is the size's units over all sized units of the store
+    and type in percent, and ``units_per_line`` is units over lines. The share
+    window runs over the aggregated rows (at most three per store and type).
+    """
+    sized = sales.select(
+        STORE,
+        "product_type",
+        cup_size(F.col("product_detail")).alias("cup_size"),
+        "transaction_qty",
+        "unit_price",
+    ).where(F.col("cup_size").isNotNull())
+    per_size = summarize(
+        sized,
+        [STORE, "product_type", "cup_size"],
+        {"lines": rows(), "units": units(), "revenue": revenue()},
+    )
+    type_units = F.sum("units").over(Window.partitionBy(STORE, "product_type"))
+    return per_size.select(
+        STORE,
+        "product_type",
+        "cup_size",
+        "lines",
+        "units",
+        "revenue",
+        round_ratio(F.col("units") * F.lit(100), type_units).alias("units_share_pct"),
+        round_ratio(F.col("units"), F.col("lines")).alias("units_per_line"),
+    )
+
+
 def store_product_pricing(sales: DataFrame) -> DataFrame:
     """Realised revenue per unit and the price range of each product in each store."""
     priced = sales.where(F.col("unit_price").isNotNull() & F.col("transaction_qty").isNotNull())

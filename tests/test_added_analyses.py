@@ -230,3 +230,53 @@ def test_price_change_by_store_brute_force_over_four_weeks(spark):
     }
     assert want
     assert got == want
+
+
+def _sized(store, detail, qty, price, ptype="Latte"):
+    return (1, D(2024, 1, 1), "08:00:00", qty, 1, store, 5, price, "Coffee", ptype, detail)
+
+
+# Made up for the tests: sized and unsized names, with names that only look sized.
+SIZED_ROWS = [
+    _sized("North", "Oat Latte Sm", 1, P("3.00")),
+    _sized("North", "Oat Latte Rg", 2, P("3.50")),
+    _sized("North", "Oat Latte Rg", 1, P("3.50")),
+    _sized("North", "Oat Latte Lg", 3, P("4.00")),
+    _sized("North", "Oat Latte Lg", None, P("4.00")),  # no quantity
+    _sized("North", "Oat Latte Lg", 1, None),  # no price
+    _sized("North", "Oat Latte Lg ", 1, P("4.00")),  # trailing space: unsized
+    _sized("North", "Lg", 1, P("4.00")),  # the token alone: unsized
+    _sized("North", "Oat Latte lg", 1, P("4.00")),  # other spelling: unsized
+    _sized("North", None, 1, P("4.00")),
+    _sized("North", "Croissant", 2, P("2.00"), "Pastry"),
+    _sized("South", "Drip Sm", 4, P("2.00"), "Drip"),
+    _sized(None, "Drip Rg", 1, P("2.50"), "Drip"),
+    _sized("South", "Drip Rg", None, P("2.50"), None),  # no type, no quantity
+]
+
+
+def test_store_size_mix_matches_brute_force(spark):
+    cells = defaultdict(lambda: [0, None, None])
+    for r in as_dicts(SIZED_ROWS):
+        name = r["product_detail"]
+        size = name.rsplit(" ", 1)[1] if name and " " in name else None
+        if size not in ("Sm", "Rg", "Lg"):
+            continue
+        cell = cells[(r["store_location"], r["product_type"], size)]
+        cell[0] += 1
+        if r["transaction_qty"] is not None:
+            cell[1] = (cell[1] or 0) + r["transaction_qty"]
+            if r["unit_price"] is not None:
+                cell[2] = (cell[2] or 0) + r["unit_price"] * r["transaction_qty"]
+    type_units = defaultdict(int)
+    for (store, ptype, _), (_, u, _) in cells.items():
+        type_units[(store, ptype)] += u or 0
+    want = set()
+    for (store, ptype, size), (n, u, rev) in cells.items():
+        total = type_units[(store, ptype)]
+        share = half_up(u * 100, total) if u is not None and total else None
+        per_line = half_up(u, n) if u is not None else None
+        want.add((store, ptype, size, n, u, rev, share, per_line))
+    got = {tuple(r) for r in products.store_size_mix(spark.createDataFrame(SIZED_ROWS, TRANSACTIONS)).collect()}
+    assert ("North", "Latte", "Lg", 3, 4, P("12.00"), 50.0, 1.33) in got
+    assert got == want
