@@ -272,6 +272,10 @@ def store_size_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.store_size_mix(_sales(spark, data_dir))
 
 
+def store_quantity_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.store_quantity_drivers(_sales(spark, data_dir))
+
+
 def store_product_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.store_product_pricing(_sales(spark, data_dir))
 

@@ -86,6 +86,36 @@ def store_size_mix(sales: DataFrame) -> DataFrame:
     )
 
 
+def store_quantity_drivers(sales: DataFrame) -> DataFrame:
+    """Units per line of each product in each store against the same product chain-wide.
+
+    Shows which products a store sells in larger quantities per line. Only rows
+    with a quantity count: ``lines`` counts them and ``units`` sums them per
+    store and product. ``chain_units_per_line`` is the product's rate over all
+    stores, and ``extra_units`` is ``units - lines * chain rate``: the units the
+    store sold beyond what the chain's rate gives for its lines (negative when
+    below). Both chain sums are windows over the aggregated rows, one per store
+    and product.
+    """
+    with_qty = sales.where(F.col("transaction_qty").isNotNull())
+    keys = ["product_type", "product_detail"]
+    per_product = summarize(with_qty, [STORE, *keys], {"lines": rows(), "units": units()})
+    chain = Window.partitionBy(*keys)
+    chain_lines = F.sum("lines").over(chain)
+    chain_units = F.sum("units").over(chain)
+    return per_product.select(
+        STORE,
+        *keys,
+        "lines",
+        "units",
+        round_ratio(F.col("units"), F.col("lines")).alias("units_per_line"),
+        round_ratio(chain_units, chain_lines).alias("chain_units_per_line"),
+        round_ratio(
+            F.col("units") * chain_lines - F.col("lines") * chain_units, chain_lines
+        ).alias("extra_units"),
+    )
+
+
 def store_product_pricing(sales: DataFrame) -> DataFrame:
     """Realised revenue per unit and the price range of each product in each store."""
     priced = sales.where(F.col("unit_price").isNotNull() & F.col("transaction_qty").isNotNull())

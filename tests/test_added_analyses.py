@@ -280,3 +280,35 @@ def test_store_size_mix_matches_brute_force(spark):
     got = {tuple(r) for r in products.store_size_mix(spark.createDataFrame(SIZED_ROWS, TRANSACTIONS)).collect()}
     assert ("North", "Latte", "Lg", 3, 4, P("12.00"), 50.0, 1.33) in got
     assert got == want
+
+
+def test_store_quantity_drivers_matches_brute_force(spark):
+    from fractions import Fraction
+
+    cells = defaultdict(lambda: [0, 0])
+    for r in as_dicts(ROWS + SIZED_ROWS):
+        if r["transaction_qty"] is None:
+            continue
+        cell = cells[(r["store_location"], r["product_type"], r["product_detail"])]
+        cell[0] += 1
+        cell[1] += r["transaction_qty"]
+    chain = defaultdict(lambda: [0, 0])
+    for (_, ptype, detail), (n, u) in cells.items():
+        chain[(ptype, detail)][0] += n
+        chain[(ptype, detail)][1] += u
+    want = set()
+    for (store, ptype, detail), (n, u) in cells.items():
+        cn, cu = chain[(ptype, detail)]
+        extra = Fraction(u) - n * Fraction(cu, cn)
+        want.add(
+            (store, ptype, detail, n, u, half_up(u, n), half_up(cu, cn),
+             half_up(extra.numerator, extra.denominator))
+        )
+    sales_df = spark.createDataFrame(ROWS + SIZED_ROWS, TRANSACTIONS)
+    got = {tuple(r) for r in products.store_quantity_drivers(sales_df).collect()}
+    # Extra units of a product over all stores cancel out.
+    per_product = defaultdict(float)
+    for r in got:
+        per_product[(r[1], r[2])] += r[7]
+    assert all(abs(v) < 0.05 for v in per_product.values())
+    assert got == want
