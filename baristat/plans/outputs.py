@@ -23,9 +23,20 @@ from baristat.plans import analyses, demand, report
 STORE = "store_location"
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` spread over tasks for a write partitioned by ``partition_by``.
+
+    Rows are rebalanced on the partition columns, so each task writes one or a
+    few partitions instead of every partition it happens to hold, and adaptive
+    execution splits a partition larger than the advisory size over several
+    tasks. Without partition columns ``df`` is returned as it is.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what was there."""
-    writer = df.write.mode("overwrite")
+    writer = rebalanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -71,10 +82,7 @@ def refresh_report_model(spark: SparkSession, sales: DataFrame, path: str) -> Da
     its columns in model order.
     """
     model = report.calculated_columns(sales)
-    # Rebalance on the partition column: each task then writes one or a few
-    # months instead of every month it happens to hold, and adaptive execution
-    # splits a month larger than the advisory partition size over several tasks.
-    write_table(model.hint("rebalance", "month_start"), path, ["month_start"])
+    write_table(model, path, ["month_start"])
     return spark.read.parquet(path).select(*model.columns)
 
 

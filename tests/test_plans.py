@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from baristat.plans import jobs
+from baristat.plans import jobs, outputs
 from baristat.sources.tables import read_transactions
 from baristat.plans import report
 
@@ -64,3 +64,9 @@ def test_date_selection_is_pushed_to_the_scan(spark, sample_dir):
     sliced = report.slice_sales(read_transactions(spark, sample_dir), None, "2023-04-01", "2023-09-30")
     text = plan_text(sliced)
     assert "PushedFilters" in text and "transaction_date" in text.split("PushedFilters")[1]
+
+
+def test_partitioned_write_is_rebalanced_on_its_partition_column(spark, sample_dir):
+    model = report.calculated_columns(read_transactions(spark, sample_dir))
+    text = plan_text(outputs.rebalanced(model, ["month_start"]))
+    assert "REBALANCE_PARTITIONS_BY_COL" in text and "month_start" in text.split("REBALANCE")[0]
