@@ -17,8 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-
-
 #: Samples in a fingerprint; the likeness of two has a standard error of 0.09 at most.
 SAMPLES = 32
 #: Documents whose texts one task puts in order at a time.
@@ -28,36 +26,24 @@ _QUANTILES = 128
 MOST_BUCKETS = 2**17
 
 
-
 def _uniform(draw: Column, bit: int) -> Column:
     """16 bits of a draw as a number between 0 and 1, neither included."""
     return (F.shiftrightunsigned(draw, bit).bitwiseAND(F.lit(2**16 - 1)) + 0.5) / float(2**16)
 
 
-def sampled(terms: DataFrame, samples: int) -> DataFrame:
-    """``terms`` once for each hash function ``k``, with the ``value`` of the term in it.
+def _sample(term: Column, ln_weight: Column, k: int) -> Column:
+    """The value of a weighted term in hash function ``k``, and in its lower half the sample's name.
 
-    The upper half of a value is its logarithm, which lies between -64 and 64;
-    the lower half names the sample (term, t). A Gamma(2, 1) draw is minus the
-    logarithm of two uniform draws' product.
+    The upper half is the value's logarithm, which lies between -64 and 64. A
+    Gamma(2, 1) draw is minus the logarithm of two uniform draws' product.
     """
-    draws = terms.select("*", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("k")).select(
-        "*", F.xxhash64("term", "k").alias("draw"), F.xxhash64("k", "term").alias("more")
-    )
-    return draws.select(
-        *terms.columns,
-        "k",
-        (-F.ln(_uniform(F.col("draw"), 0) * _uniform(F.col("draw"), 16))).alias("r"),
-        F.ln(-F.ln(_uniform(F.col("draw"), 32) * _uniform(F.col("draw"), 48))).alias("ln_c"),
-        (F.shiftrightunsigned("more", 32) / float(2**32)).alias("b"),
-    ).select("*", F.floor(F.col("ln_weight") / F.col("r") + F.col("b")).alias("t")).select(
-        *terms.columns,
-        "k",
-        (
-            F.shiftleft(((F.expr("ln_c - r * (t - b + 1)") + 64) * 2**24).cast("bigint"), 32)
-            + F.col("term").bitwiseXOR(F.col("t") * 2654435761).bitwiseAND(F.lit(2**32 - 1))
-        ).alias("value"),
-    )
+    draw, more = F.xxhash64(term, F.lit(k)), F.xxhash64(F.lit(k), term)
+    r = -F.ln(_uniform(draw, 0) * _uniform(draw, 16))
+    ln_c = F.ln(-F.ln(_uniform(draw, 32) * _uniform(draw, 48)))
+    b = F.shiftrightunsigned(more, 32) / float(2**32)
+    t = F.floor(ln_weight / r + b)
+    value = ((ln_c - r * (t - b + 1) + 64) * 2**24).cast("bigint")
+    return F.shiftleft(value, 32) + term.bitwiseXOR(t * 2654435761).bitwiseAND(F.lit(2**32 - 1))
 
 
 def signatures(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
@@ -65,7 +51,7 @@ def signatures(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> Dat
 
     ``texts`` has the key columns and ``pieces``, an array of (``part``, ``text``)
     where part is 1 for text of the document, 2 for the edited copy and 3 for
-    both. Words both share are so counted, and mostly sampled, once. A key
+    both. Terms that both hold equally often are sampled once for both. A key
     without words has no row; a version without words has nulls for samples.
     """
     words = texts.select(*keys, F.inline("pieces")).select(
@@ -74,22 +60,23 @@ def signatures(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> Dat
     both = words.where("word <> ''").groupBy(*keys, F.xxhash64("word").alias("term")).agg(
         F.count_if(F.col("part") != 2).alias("own"), F.count_if(F.col("part") != 1).alias("edited")
     )
-    terms = both.select(
-        *keys, "term", F.expr("inline(if(own = edited, array((3, own)), array((1, own), (2, edited)))) as (part, weight)")
-    ).where("weight > 0")
-    values = sampled(terms.select(*keys, "term", "part", F.ln("weight").alias("ln_weight")), samples)
-    least = values.groupBy(*keys, "k").agg(
-        F.min(F.when(F.col("part") != 2, F.col("value"))).alias("own"),
-        F.min(F.when(F.col("part") != 1, F.col("value"))).alias("edited"),
+    weighed = lambda part, weight: F.struct(F.lit(part).alias("part"), F.ln(weight).alias("ln_weight"))
+    versions = F.when(F.col("own") == F.col("edited"), F.array(weighed(3, "own"))).otherwise(
+        F.array(weighed(1, "own"), weighed(2, "edited"))
+    )
+    # The logarithm of a weight of 0 is null.
+    terms = both.select(*keys, "term", F.inline(versions)).where("ln_weight is not null")
+    least = terms.groupBy(*keys, "part").agg(
+        *(F.min(_sample(F.col("term"), F.col("ln_weight"), k)).alias(f"s{k}") for k in range(samples))
     )
-    name = lambda c: F.coalesce(F.col(c).bitwiseAND(F.lit(2**32 - 1)), F.lit(0)).alias(c)
-    lists = least.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("k", name("own"), name("edited")))).alias("all"))
-    return lists.select(*keys, F.col("all.own").alias("own"), F.col("all.edited").alias("edited"))
+    of = lambda other: F.array(*(F.min(F.when(F.col("part") != other, F.col(f"s{k}"))) for k in range(samples)))
+    name = lambda least: F.transform(least, lambda value: value.bitwiseAND(F.lit(2**32 - 1)))
+    return least.groupBy(*keys).agg(name(of(2)).alias("own"), name(of(1)).alias("edited"))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """The share of equal samples of two fingerprints: an estimate of their texts' similarity."""
-    equal = F.zip_with(one, other, lambda a, b: (a == b).cast("int"))
+    equal = F.zip_with(one, other, lambda a, b: a.eqNullSafe(b).cast("int"))
     return F.aggregate(equal, F.lit(0), lambda total, same: total + same) / F.size(one)
 
 

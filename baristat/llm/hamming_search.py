@@ -25,12 +25,12 @@ SEGMENTS = BITS // SEGMENT_BITS
 
 
 def binary_codes(vectors: Column, seed: int = 42) -> Column:
-    """Segments of each vector's code as ``array<int>``; null for null or empty vectors.
+    """Each vector's code as a signed 64-bit number; null for null or empty vectors.
 
     Missing and undefined numbers in a vector count as 0.
     """
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("bigint")
     def encode(values: pd.Series) -> pd.Series:
         codes = np.full(len(values), None, object)
         planes: dict[int, np.ndarray] = {}
@@ -39,21 +39,25 @@ def binary_codes(vectors: Column, seed: int = 42) -> Column:
                 at = np.nan_to_num(np.asarray(vector, float))
                 if len(at) not in planes:
                     planes[len(at)] = np.random.default_rng(seed).normal(size=(BITS, len(at)))
-                codes[i] = np.packbits(planes[len(at)] @ at > 0).view(">u2").astype(np.int32)
-        return pd.Series(codes)
+                codes[i] = int(np.packbits(planes[len(at)] @ at > 0).view("<i8")[0])
+        return pd.Series(codes, dtype="Int64")
 
     return encode(vectors)
 
 
-def _probes(known: dict[int, np.ndarray], radius: int):
+def _segment(code: Column, segment: int) -> Column:
+    return F.shiftrightunsigned(code, segment * SEGMENT_BITS).bitwiseAND(F.lit(2**SEGMENT_BITS - 1)).cast("int")
+
+
+def _probes(known: list[np.ndarray], radius: int):
     """The indexed segment values exactly ``radius`` bits from each query's."""
 
     def probe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for code in frame["query"]:
-                for segment, value in enumerate(code):
-                    values = known[segment][np.bitwise_count(known[segment] ^ np.int32(value)) == radius]
-                    yield pd.DataFrame({"query": [code] * len(values), "segment": segment, "value": values})
+        for query in (query for frame in frames for query in frame["query"]):
+            parts = np.array([query], np.int64).view("<u2").astype(np.int32)
+            values = [k[np.bitwise_count(k ^ part) == radius] for k, part in zip(known, parts)]
+            segments = np.repeat(np.arange(SEGMENTS, dtype=np.int32), [len(v) for v in values])
+            yield pd.DataFrame({"query": np.full(len(segments), query), "segment": segments, "value": np.concatenate(values)})
 
     return probe
 
@@ -81,24 +85,26 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int, id_col: str = "ve
     least = Window.partitionBy("code").orderBy("id")
     first_ids = stored.withColumn("n", F.row_number().over(least)).where(F.col("n") <= k + 1)
     codes = first_ids.groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    index = checkpointed(codes.select("code", "ids", F.posexplode("code").alias("segment", "value")))
+    segments = F.array(*(_segment(F.col("code"), i) for i in range(SEGMENTS)))
+    index = checkpointed(codes.select("code", "ids", F.posexplode(segments).alias("segment", "value")))
     # At most SEGMENTS * 2**16 numbers, however many rows there are.
     values = index.select("segment", "value").distinct().toPandas()
-    known = {s: values.loc[values["segment"] == s, "value"].to_numpy(np.int32) for s in range(SEGMENTS)}
+    known = [values.loc[values["segment"] == i, "value"].to_numpy(np.int32) for i in range(SEGMENTS)]
 
     open_queries = checkpointed(asked.select(F.col("code").alias("query")).distinct())
     best = open_queries.limit(0).select("query", F.lit(0).alias("distance"), F.lit(None).cast(stored.schema["id"].dataType).alias("id"))
     done = []
     nearest = Window.partitionBy("query").orderBy("distance", "id")
     for radius in range(SEGMENT_BITS + 1):
-        probes = open_queries.mapInPandas(_probes(known, radius), "query array<int>, segment int, value int")
-        apart = F.zip_with("query", "code", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        probes = open_queries.mapInPandas(_probes(known, radius), "query bigint, segment int, value int")
+        differing = F.col("query").bitwiseXOR(F.col("code"))
+        apart = F.array(*(F.bit_count(_segment(differing, i)) for i in range(SEGMENTS)))
         # Several segments may lead to a row; it counts where the first of its nearest segments does.
         found = (
             probes.join(index, ["segment", "value"])
             .withColumn("apart", apart)
             .where((F.array_min("apart") == radius) & (F.array_position("apart", radius) == F.col("segment") + 1))
-            .select("query", F.aggregate("apart", F.lit(0), lambda total, x: total + x).alias("distance"), F.explode("ids").alias("id"))
+            .select("query", F.bit_count(differing).alias("distance"), F.explode("ids").alias("id"))
         )
         best = checkpointed(
             best.join(open_queries, "query", "left_semi").union(found)

@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
@@ -41,6 +42,8 @@ LEXICON_SIZE = 1000
 LEAST_EVIDENCE = 16.0
 PREFIXES = (4, 5, 6, 7)
 NEAR_WORDS = 4
+#: Terms that leave a task in one batch.
+BATCH_TERMS = 50_000
 _WORD = re.compile(r"[^\W\d_]+")
 _OBFUSCATED = re.compile(r"[^\W\d_]+[@$*0-9#!]+[^\W\d_]+|\b(?:[^\W\d_][ .\-_]){3,}[^\W\d_]\b")
 _SHOUTED = re.compile(r"\b[A-Z]{3,}\b")
@@ -73,15 +76,16 @@ def features(text: str, lexicon: frozenset[str]) -> list[float]:
     ]
 
 
-def _term_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and other documents of a task each term occurs."""
     counts = Counter(), Counter()
-    for frame in frames:
-        for text, toxic in zip(frame["text"], frame["toxic"]):
+    for batch in batches:
+        for text, toxic in zip(*(column.to_pylist() for column in batch.columns)):
             counts[toxic].update({t for w in set(_WORD.findall(text.lower())) for t in terms(w)})
-    # A term that no toxic document of any task holds cannot enter the lexicon; the others need all counts.
     every = list(counts[0].keys() | counts[1].keys())
-    yield pd.DataFrame({"term": every, "toxic": [counts[1][t] for t in every], "clean": [counts[0][t] for t in every]})
+    for start in range(0, len(every), BATCH_TERMS):
+        part = every[start : start + BATCH_TERMS]
+        yield pa.RecordBatch.from_pydict({"term": part, "toxic": [counts[1][t] for t in part], "clean": [counts[0][t] for t in part]})
 
 
 def learned_lexicon(examples: DataFrame) -> frozenset[str]:
@@ -95,7 +99,7 @@ def learned_lexicon(examples: DataFrame) -> frozenset[str]:
     evidence = 2 * (F.col("toxic") * F.ln(held / share) + rest)
     found = (
         examples.select("text", "toxic")
-        .mapInPandas(_term_counts, "term string, toxic bigint, clean bigint")
+        .mapInArrow(_term_counts, "term string, toxic bigint, clean bigint")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") > 0) & (held > share))
