@@ -51,32 +51,34 @@ def signatures(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> Dat
 
     ``texts`` has the key columns and ``pieces``, an array of (``part``, ``text``)
     where part is 1 for text of the document, 2 for the edited copy and 3 for
-    both. Terms that both hold equally often are sampled once for both. A key
-    without words has no row; a version without words has nulls for samples.
+    both. Terms that both hold equally often are sampled once for both. A
+    version without words has zeros for samples.
+
+    If ``texts`` is partitioned by some of the keys, nothing is shuffled.
     """
     words = texts.select(*keys, F.inline("pieces")).select(
         *keys, "part", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")
     )
-    both = words.where("word <> ''").groupBy(*keys, F.xxhash64("word").alias("term")).agg(
-        F.count_if(F.col("part") != 2).alias("own"), F.count_if(F.col("part") != 1).alias("edited")
-    )
+    # Splitting leaves an empty word in texts without words; it has no weight but keeps their row.
+    counted = lambda other: F.count_if((F.col("part") != other) & (F.col("word") != ""))
+    both = words.groupBy(*keys, F.xxhash64("word").alias("term")).agg(counted(2).alias("own"), counted(1).alias("edited"))
     weighed = lambda part, weight: F.struct(F.lit(part).alias("part"), F.ln(weight).alias("ln_weight"))
     versions = F.when(F.col("own") == F.col("edited"), F.array(weighed(3, "own"))).otherwise(
         F.array(weighed(1, "own"), weighed(2, "edited"))
     )
     # The logarithm of a weight of 0 is null.
-    terms = both.select(*keys, "term", F.inline(versions)).where("ln_weight is not null")
+    terms = both.select(*keys, "term", F.inline(versions)).where("ln_weight is not null or part = 3")
     least = terms.groupBy(*keys, "part").agg(
         *(F.min(_sample(F.col("term"), F.col("ln_weight"), k)).alias(f"s{k}") for k in range(samples))
     )
     of = lambda other: F.array(*(F.min(F.when(F.col("part") != other, F.col(f"s{k}"))) for k in range(samples)))
-    name = lambda least: F.transform(least, lambda value: value.bitwiseAND(F.lit(2**32 - 1)))
+    name = lambda least: F.transform(least, lambda value: F.coalesce(value.bitwiseAND(F.lit(2**32 - 1)), F.lit(0)))
     return least.groupBy(*keys).agg(name(of(2)).alias("own"), name(of(1)).alias("edited"))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """The share of equal samples of two fingerprints: an estimate of their texts' similarity."""
-    equal = F.zip_with(one, other, lambda a, b: a.eqNullSafe(b).cast("int"))
+    equal = F.zip_with(one, other, lambda a, b: (a == b).cast("int"))
     return F.aggregate(equal, F.lit(0), lambda total, same: total + same) / F.size(one)
 
 
@@ -116,47 +118,55 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
-def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", samples: int = SAMPLES) -> DataFrame:
-    """Fingerprints of each document and of an edited copy, and how alike they are.
+def edited_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``with_next_text`` with ``edited_text``.
+
+    The edited text's last quarter of characters (rounded down) is replaced by
+    as many from the start of the next document.
+    """
+    quarter = F.floor(F.char_length("text") / 4).cast("int")
+    edited = F.concat(
+        F.substring(F.col("text"), F.lit(1), F.char_length("text") - quarter),
+        F.substring(F.coalesce(F.col("next_text"), F.lit("")), F.lit(1), quarter),
+    )
+    return with_next_text(docs, id_col, text_col).select("bucket", "place", "guest", "id", "text", edited.alias("edited_text"))
 
-    The edited copy's last quarter of characters (rounded down) is replaced by
-    as many from the start of the next document in id order. Returns ``id``,
-    ``n_chars``, ``edited_text``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next``, the likeness to the next document.
+
+def edited_fingerprints(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", samples: int = SAMPLES, **facts: Column
+) -> DataFrame:
+    """Fingerprints of each document and of its edited copy, and how alike they are.
+
+    See ``edited_texts`` for the copy. Returns ``id``, the ``facts``,
+    ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``,
+    the likeness to the next document. ``facts`` are columns computed from
+    ``text`` and ``edited_text``; they travel with every word, so take digests
+    and counts, not texts.
 
     Ids are numbers; null ids come first in the order and repeated ones stand
     side by side. A null text is empty. Texts without words share a fingerprint
-    of zeros. Other columns are not read. An empty table
-    gives an empty table.
+    of zeros. Other columns are not read. An empty table gives an empty table.
+
+    Texts are shuffled once, into buckets of neighbouring ids; all later steps
+    stay inside a bucket.
     """
-    quarter = F.floor(F.char_length("text") / 4).cast("int")
-    placed = with_next_text(docs, id_col, text_col).withColumn(
-        "edited",
-        F.concat(
-            F.substring(F.col("text"), F.lit(1), F.char_length("text") - quarter),
-            F.substring(F.coalesce(F.col("next_text"), F.lit("")), F.lit(1), quarter),
-        ),
-    )
+    kept = F.char_length("text") - F.floor(F.char_length("text") / 4).cast("int")
     # Up to the last white space before the cut, both versions have the same words.
-    back = F.regexp_instr(F.reverse(F.substring(F.col("text"), F.lit(1), F.char_length("text") - quarter)), F.lit(r"[\x20\x09-\x0D]"))
-    placed = placed.withColumn("shared", F.when(back == 0, 0).otherwise(F.char_length("text") - quarter - back + 1))
+    back = F.regexp_instr(F.reverse(F.substring(F.col("text"), F.lit(1), kept)), F.lit(r"[\x20\x09-\x0D]"))
+    texts = edited_texts(docs, id_col, text_col).withColumn("shared", F.when(back == 0, 0).otherwise(kept - back + 1))
     rest = lambda text: F.substring(F.col(text), F.col("shared") + 1, F.char_length(text))
     piece = lambda part, text: F.struct(F.lit(part).alias("part"), text.alias("text"))
-    pieces = F.array(piece(3, F.substring(F.col("text"), F.lit(1), F.col("shared"))), piece(1, rest("text")), piece(2, rest("edited")))
-    key = ["bucket", "place"]
-    prints = signatures(placed.select(*key, pieces.alias("pieces")), key, samples)
-    none = F.array_repeat(F.lit(0).cast("bigint"), samples)
-    facts = placed.select(*key, "guest", "id", F.char_length("text").cast("bigint").alias("n_chars"), F.col("edited").alias("edited_text"))
-    joined = facts.join(prints, key, "left").withColumns({c: F.coalesce(c, none) for c in ("own", "edited")})
+    pieces = F.array(piece(3, F.substring(F.col("text"), F.lit(1), F.col("shared"))), piece(1, rest("text")), piece(2, rest("edited_text")))
+    keys = ["bucket", "place", "guest", "id", *facts]
+    prints = signatures(texts.select(*keys[:4], *(fact.alias(name) for name, fact in facts.items()), pieces.alias("pieces")), keys, samples)
     following = F.lead("own").over(Window.partitionBy("bucket").orderBy("place"))
     digits = lambda samples: F.array_join(F.transform(samples, lambda x: F.lpad(F.lower(F.hex(x)), 8, "0")), "")
     return (
-        joined.withColumn("next", following)
+        prints.withColumn("next", following)
         .where(~F.col("guest"))
         .select(
             "id",
-            "n_chars",
-            "edited_text",
+            *facts,
             digits(F.col("own")).alias("fingerprint"),
             digits(F.col("edited")).alias("edited_fingerprint"),
             likeness(F.col("own"), F.col("edited")).alias("near_edited"),

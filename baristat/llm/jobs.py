@@ -123,11 +123,12 @@ def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint beside those of an edited copy and of the next document."""
-    prints = fingerprints.edited_fingerprints(_table(spark, folder, "documents").select("doc_id", "text"))
-    return prints.select(
-        F.col("id").alias("doc_id"), "n_chars", _sha256(F.col("edited_text")).alias("edited_sha256"),
-        "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+    prints = fingerprints.edited_fingerprints(
+        _table(spark, folder, "documents").select("doc_id", "text"),
+        n_chars=F.char_length("text").cast("bigint"),
+        edited_sha256=_sha256(F.col("edited_text")),
     )
+    return prints.withColumnRenamed("id", "doc_id")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

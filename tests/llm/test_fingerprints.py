@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from baristat.llm import fingerprints
 
 SCHEMA = "doc_id bigint, text string, bucket string, own string"
@@ -17,7 +19,9 @@ def similarity(one, other):
 
 def check(spark, rows, samples):
     docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], SCHEMA)
-    got = {r["id"]: r for r in fingerprints.edited_fingerprints(docs, samples=samples).collect()}
+    prints = fingerprints.edited_fingerprints(docs, samples=samples, n_chars=F.char_length("text"))
+    edits = fingerprints.edited_texts(docs).where("not guest").select("id", "edited_text")
+    got = {r["id"]: r for r in prints.join(edits, "id").collect()}
     assert len(got) == len(rows)
     ordered, errors, by_text = sorted((i, t or "") for i, t in rows), [], defaultdict(set)
     for (i, text), (_, after) in zip(ordered, ordered[1:] + ordered[:1]):
@@ -47,7 +51,7 @@ def test_odd_texts(spark):
 
 def test_one_row_repeated_ids_and_none(spark):
     one = spark.createDataFrame([(1, "abcd efgh", "", "")], SCHEMA)
-    assert fingerprints.edited_fingerprints(one).first()["edited_text"] == "abcd efab"
+    assert fingerprints.edited_texts(one).where("not guest").first()["edited_text"] == "abcd efab"
     again = spark.createDataFrame([(1, "a b", "", "")] * 3 + [(None, "c d", "", "")] * 2 + [(None, None, "", "")], SCHEMA)
     assert fingerprints.edited_fingerprints(again).count() == 6
     assert fingerprints.edited_fingerprints(one.limit(0)).count() == 0
