@@ -8,11 +8,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from baristat.session import CHECKPOINT_SETTING
 
-#: The ASCII white space that separates words: space, tab, newline, VT, FF, CR.
-ASCII_SPACE = " \t\n\x0b\x0c\r"
+#: A word: whatever stands between ASCII white space (space, tab, newline, VT, FF, CR).
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-LOWER = UPPER.lower()
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -29,11 +26,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def ascii_lower(text: Column) -> Column:
-    """``text`` with A-Z lower-cased and every other character as it is."""
-    return F.translate(text, UPPER, LOWER)
-
-
 def with_results(df: DataFrame, **columns: Column) -> DataFrame:
     """``df`` with the result columns; an input column of the same name is replaced.
 

@@ -16,9 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+import xxhash
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, functions as F, types as T
 
-from baristat.llm.common import ASCII_SPACE, ascii_lower, checkpointed
+from baristat.llm.common import checkpointed
 
 #: Filter bits for each document, and the largest filter: 2**30 bits are 128 MiB.
 BITS_PER_DOCUMENT = 512
@@ -29,10 +31,15 @@ SLICE_BYTES = 2**16
 _PROBES = 3
 
 
-def line_keys(text: Column) -> Column:
+def line_keys(text: str | None) -> list[bytes]:
     """The lines of a text as they are compared: without outer ASCII space, A-Z lower-cased."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    return F.transform(lines, lambda line: ascii_lower(F.btrim(line, F.lit(ASCII_SPACE))))
+    return [line.strip() for line in (text or "").encode(errors="replace").lower().split(b"\n")]
+
+
+def _hash(key: bytes, min_chars: int) -> int:
+    """A line's hash; 0 for one with fewer than ``min_chars`` characters."""
+    long_enough = len(key) >= min_chars and (key.isascii() or len(key.decode()) >= min_chars)
+    return (xxhash.xxh64_intdigest(key) or 1) if long_enough else 0
 
 
 def _bits(hashes: np.ndarray, n_bits: int) -> np.ndarray:
@@ -56,14 +63,14 @@ def _merge(once: np.ndarray, twice: np.ndarray, more_once: np.ndarray, more_twic
     once |= more_once
 
 
-def _fill_filters(n_bits: int):
+def _fill_filters(n_bits: int, min_chars: int):
     """A pair of filters over one task's documents, as rows of (slice, once, twice)."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros(n_bits // 8, np.uint8), np.zeros(n_bits // 8, np.uint8)
         for batch in batches:
-            hashes = batch.column(0).flatten().to_numpy(zero_copy_only=False)
-            hashes, copies = np.unique(hashes, return_counts=True)
+            lines = [h for text in batch.column(0).to_pylist() for h in {_hash(k, min_chars) for k in line_keys(text)} if h]
+            hashes, copies = np.unique(np.array(lines, np.uint64), return_counts=True)
             at = _bits(hashes, n_bits)
             again = (copies > 1) | _holds(once, at)
             _add(twice, at[:, again])
@@ -91,16 +98,15 @@ def _merge_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "twice": [twice.tobytes()]})
 
 
-def repeated_line_filter(hashes: DataFrame, n_bits: int) -> np.ndarray:
-    """The bitmap of the filter for hashes that occur in two rows of ``hashes`` or more.
+def repeated_line_filter(texts: DataFrame, n_bits: int, min_chars: int) -> np.ndarray:
+    """The bitmap of the filter for lines that two rows of ``texts`` (one column) or more hold.
 
-    ``hashes`` has one array column without repeats inside a row. Its size is
-    ``n_bits`` / 8 bytes whatever the input. As many tasks fill filters as the
-    cluster runs at a time, so what they send grows with the cluster and not
-    with the corpus.
+    Its size is ``n_bits`` / 8 bytes whatever the input. As many tasks fill
+    filters as the cluster runs at a time, so what they send grows with the
+    cluster and not with the corpus.
     """
-    tasks = 4 * hashes.sparkSession.sparkContext.defaultParallelism
-    parts = hashes.coalesce(tasks).mapInArrow(_fill_filters(n_bits), "slice int, once binary, twice binary")
+    tasks = 4 * texts.sparkSession.sparkContext.defaultParallelism
+    parts = texts.coalesce(tasks).mapInArrow(_fill_filters(n_bits, min_chars), "slice int, once binary, twice binary")
     merged = parts.repartition("slice").mapInArrow(_merge_filters, "slice int, twice binary")
     bitmap = np.zeros(n_bits // 8, np.uint8)
     width = min(SLICE_BYTES, bitmap.size)
@@ -109,6 +115,33 @@ def repeated_line_filter(hashes: DataFrame, n_bits: int) -> np.ndarray:
     return bitmap
 
 
+def _suspected_lines(bitmap: Broadcast, min_chars: int):
+    """The lines that other documents may hold too; ``first`` is false where a document repeats one."""
+
+    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [line_keys(text) for text in batch.column("text").to_pylist()]
+            rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+            lines = np.concatenate([np.arange(len(k)) for k in keys]) if keys else rows
+            flat = [key for found in keys for key in found]
+            hashes = np.array([_hash(key, min_chars) for key in flat], np.uint64)
+            at = np.flatnonzero(hashes)
+            at = at[_holds(bitmap.value, _bits(hashes[at], bitmap.value.size * 8))]
+            again = pd.DataFrame({"row": rows[at], "hash": hashes[at]}).duplicated().to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("id").take(pa.array(rows[at])),
+                    batch.column("text_hash").take(pa.array(rows[at])),
+                    pa.array(lines[at], pa.int32()),
+                    pa.array([flat[i] for i in at], pa.binary()),
+                    pa.array(~again),
+                ],
+                ["id", "text_hash", "line", "key", "first"],
+            )
+
+    return suspects
+
+
 def drop_repeated_lines(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -135,37 +168,17 @@ def drop_repeated_lines(
     """
     wanted = max(LEAST_FILTER_BITS, BITS_PER_DOCUMENT * docs.count())
     n_bits = min(most_filter_bits, 1 << (wanted - 1).bit_length())
-    keys = line_keys(F.col(text_col))
-    hashes = F.transform(keys, lambda k: F.when(F.char_length(k) >= min_chars, F.xxhash64(k)).otherwise(F.lit(0)))
-    no_zero = F.array_remove(F.array_distinct(hashes), F.lit(0).cast("bigint"))
     bitmap = docs.sparkSession.sparkContext.broadcast(
-        repeated_line_filter(docs.select(no_zero.alias("hashes")), n_bits)
+        repeated_line_filter(docs.select(F.col(text_col).cast("string")), n_bits, min_chars)
     )
-
-    @F.pandas_udf("array<tinyint>")
-    def suspected(lines: pd.Series) -> pd.Series:
-        """For each line: 0 seen once or short, 1 maybe repeated, 2 the same again in this document."""
-        sizes = lines.map(len).to_numpy()
-        flat = np.concatenate(lines.to_numpy()) if len(lines) else np.zeros(0, np.int64)
-        maybe = (flat != 0) & _holds(bitmap.value, _bits(flat, n_bits))
-        marks = maybe.astype(np.int8)
-        where = np.flatnonzero(maybe)
-        pairs = pd.DataFrame({"doc": np.repeat(np.arange(len(sizes)), sizes)[where], "line": flat[where]})
-        marks[where] += pairs.duplicated().to_numpy().astype(np.int8)
-        return pd.Series(np.split(marks, np.cumsum(sizes)[:-1]))
-
     row_key = [F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")]
-    marked = docs.select(*row_key, keys.alias("keys"), suspected(hashes).alias("marks"))
-    lines = checkpointed(
-        marked.where(F.exists("marks", lambda m: m > 0))
-        .select("id", "text_hash", "marks", F.posexplode("keys").alias("line", "key"))
-        .withColumn("mark", F.col("marks")[F.col("line")])
-        .where("mark > 0")
-        .drop("marks")
-    )
-    repeated = (
+    texts = docs.select(*row_key, F.col(text_col).cast("string").alias("text"))
+    found = T.StructType([*texts.schema[:2]]).add("line", T.IntegerType()).add("key", T.BinaryType()).add("first", T.BooleanType())
+    lines = checkpointed(texts.mapInArrow(_suspected_lines(bitmap, min_chars), found))
+    # Kept apart from the join below, so that Spark can split a line with very many copies.
+    repeated = checkpointed(
         lines.groupBy("key")
-        .agg(F.count_if(F.col("mark") == 1).alias("docs"), F.max("id").alias("keeper"))
+        .agg(F.count_if("first").alias("docs"), F.max("id").alias("keeper"))
         .where((F.col("docs") >= min_docs) & F.col("keeper").isNotNull())
     )
     dropped = (
