@@ -2,6 +2,6 @@
 
 from baristat.operators.change import period_change
 from baristat.operators.ranking import rank_within
-from baristat.operators.summarize import dated, summarize, with_line_value
+from baristat.operators.summarize import dated, summarize
 
-__all__ = ["dated", "period_change", "rank_within", "summarize", "with_line_value"]
+__all__ = ["dated", "period_change", "rank_within", "summarize"]

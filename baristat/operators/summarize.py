@@ -15,8 +15,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baristat.functions.measures import line_value
-
 
 def summarize(
     df: DataFrame,
@@ -31,8 +29,3 @@ def summarize(
 def dated(df: DataFrame) -> DataFrame:
     """Rows with a transaction date; pushed down to the Parquet scan."""
     return df.where(F.col("transaction_date").isNotNull())
-
-
-def with_line_value(df: DataFrame, name: str = "line_value") -> DataFrame:
-    """Append the exact line value ``unit_price * transaction_qty``."""
-    return df.withColumn(name, line_value())

@@ -8,6 +8,8 @@ frequent-items sketch for the heaviest products.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,9 @@ STORE = "store_location"
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile summaries: a relative rank error of 1 / 10000.
 QUANTILE_ACCURACY = 10000
-# Frequent-items sketch: items returned and items tracked (error ~ 3.5 / tracked).
-TOP_K_ITEMS = 200
+# Frequent-items sketch: items tracked, and its error as a share of all rows.
 TOP_K_TRACKED = 10000
+TOP_K_ERROR = 3.5 / TOP_K_TRACKED
 
 
 def approx_records_by_store_month(sales: DataFrame) -> DataFrame:
@@ -76,16 +78,20 @@ def approx_top_products_by_frequency(
     """The most frequent product names by rows with an id, in one pass.
 
     A frequent-items sketch per partition is merged into one; its estimates are
-    within ~3.5 / ``TOP_K_TRACKED`` of the row count. Products whose estimate is
-    at least ``min_share`` of all rows are returned (the default lies between the
-    1% that must be reported and the 0.5% that must not).
+    within ``TOP_K_ERROR`` of the row count. All products whose estimate is at
+    least ``min_share`` of all rows are returned (the default lies between the 1%
+    that must be reported and the 0.5% that must not). A share of less than
+    twice the error is refused, as the sketch cannot tell such products apart.
     """
+    if min_share < 2 * TOP_K_ERROR:
+        raise ValueError(f"min_share must be at least {2 * TOP_K_ERROR}")
+    most_items = math.ceil(1 / (min_share - TOP_K_ERROR))
     with_id = sales.where(F.col("transaction_id").isNotNull())
     sketch = with_id.agg(
         F.call_function(
             "approx_top_k",
             F.col("product_detail"),
-            F.lit(TOP_K_ITEMS),
+            F.lit(most_items),
             F.lit(TOP_K_TRACKED),
         ).alias("items"),
         F.count(F.lit(1)).alias("total"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from baristat.functions.calendar import hour_of_time, weekday_number
-from baristat.functions.measures import lines, revenue, units
+from baristat.functions.measures import MONEY, lines, revenue, units
 from baristat.functions.numeric import round_ratio, scaled_integer
 from baristat.operators import baseline
 from baristat.operators.summarize import summarize
@@ -32,60 +32,59 @@ def peak_hours_per_store(sales: DataFrame, k: int = 3) -> DataFrame:
     return ranked.where(F.col("rank_position") <= k)
 
 
+def _weekday_hours(sales: DataFrame) -> DataFrame:
+    """Revenue, units and lines per store, weekday and hour, with the weekday's trading days.
+
+    One pass over the rows: they are summed per store, date and hour, and each
+    date counts in the first of its hours. All dated rows make a trading day,
+    also those without a readable time.
+    """
+    d = F.col("transaction_date")
+    by_date = summarize(
+        sales.where(d.isNotNull() & F.col(STORE).isNotNull()),
+        [STORE, d, hour_of_time(F.col("transaction_time")).alias("hour")],
+        {"revenue": revenue(), "units": units(), "lines": lines()},
+    )
+    first = F.row_number().over(Window.partitionBy(STORE, "transaction_date").orderBy("hour")) == 1
+    cells = summarize(
+        by_date.withColumn("first", first.cast("int")),
+        [STORE, weekday_number(d).alias("weekday_number"), "hour"],
+        {
+            "revenue": F.sum("revenue").cast(MONEY),
+            "units": F.sum("units"),
+            "lines": F.sum("lines"),
+            "dates": F.sum("first"),
+        },
+    )
+    trading_days = F.sum("dates").over(Window.partitionBy(STORE, "weekday_number"))
+    return cells.withColumn("trading_days", trading_days).where(F.col("hour").isNotNull())
+
+
 def store_weekday_hour_activity(sales: DataFrame) -> DataFrame:
     """Average rows with an id per store, weekday and hour: the staffing heat map.
 
     The divisor counts the store's trading days of that weekday, taken from all
     its dated rows, so an hour without sales on a trading day lowers the mean.
     """
-    d = F.col("transaction_date")
-    hour = hour_of_time(F.col("transaction_time"))
-    counts = summarize(
-        sales.where(d.isNotNull() & hour.isNotNull()),
-        [STORE, weekday_number(d).alias("weekday_number"), hour.alias("hour")],
-        {"records": lines()},
-    )
-    days = summarize(
-        sales.where(d.isNotNull()).select(STORE, "transaction_date").distinct(),
-        [STORE, weekday_number(d).alias("weekday_number")],
-        {"trading_days": F.count(F.lit(1))},
-    )
-    joined = counts.join(days, [STORE, "weekday_number"], "inner")
-    return joined.select(
+    mean = F.col("lines").cast("double") / F.col("trading_days").cast("double")
+    return _weekday_hours(sales).select(
         STORE,
         "weekday_number",
         "hour",
-        "records",
+        F.col("lines").alias("records"),
         "trading_days",
-        (F.col("records").cast("double") / F.col("trading_days").cast("double")).alias(
-            "avg_records_per_day"
-        ),
+        mean.alias("avg_records_per_day"),
     )
 
 
 def weekday_hour_revenue(sales: DataFrame) -> DataFrame:
     """Revenue per store, weekday and hour, for staffing by value rather than count.
 
-    Same cells and divisor as ``store_weekday_hour_activity``: dated rows with a
-    readable register time, and the store's trading days of that weekday from
-    all its dated rows. ``avg_revenue_per_day`` is the exact revenue divided by
-    those days, rounded once to cents; NULL when no row of the cell has a price
-    and quantity.
+    Same cells and divisor as ``store_weekday_hour_activity``.
+    ``avg_revenue_per_day`` is the exact revenue divided by those days, rounded
+    once to cents; NULL when no row of the cell has a price and quantity.
     """
-    d = F.col("transaction_date")
-    hour = hour_of_time(F.col("transaction_time"))
-    cells = summarize(
-        sales.where(d.isNotNull() & hour.isNotNull()),
-        [STORE, weekday_number(d).alias("weekday_number"), hour.alias("hour")],
-        {"revenue": revenue(), "units": units(), "lines": lines()},
-    )
-    days = summarize(
-        sales.where(d.isNotNull()).select(STORE, "transaction_date").distinct(),
-        [STORE, weekday_number(d).alias("weekday_number")],
-        {"trading_days": F.count(F.lit(1))},
-    )
-    joined = cells.join(days, [STORE, "weekday_number"], "inner")
-    return joined.select(
+    return _weekday_hours(sales).select(
         STORE,
         "weekday_number",
         "hour",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from baristat.plans import analyses, approx, demand, model, outputs, products, quality, report, trends
-from baristat.session import run_folder
+from baristat.session import checkpoint_root, run_folder
 from baristat.sources import pos_export
 from baristat.sources.tables import read_calendar, read_export_lines, read_transactions
 
@@ -136,7 +136,7 @@ def slice_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calculated_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = f"{run_folder(spark, 'report_model')}/model"
+    path = f"{checkpoint_root(spark)}/baristat/report_model"
     return outputs.refresh_report_model(spark, _sales(spark, data_dir), path)
 
 
@@ -144,6 +144,10 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.overview_kpis(_sales(spark, data_dir))
 
 
+def revenue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.revenue_breakdown(_sales(spark, data_dir), ["store_location", "product_category"])
+
+
 def store_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.store_scorecard(_sales(spark, data_dir))
 

@@ -94,6 +94,8 @@ def daily_records_forecast(sales: DataFrame, calendar: DataFrame, weeks: int = 4
     tagged with the same calendar; each store's history and future rows then go
     to one ``applyInPandas`` call that fits weekday levels, the holiday effect
     and a linear trend and predicts the future rows (negative forecasts clip to 0).
+    A day for which the history cannot tell (a weekday the store never opened
+    on, a holiday before it ever traded on one) gets NULL.
     """
     daily = baseline.daily_totals(sales)
     last = daily.groupBy(STORE).agg(F.max("transaction_date").alias("_last"))
@@ -136,18 +138,23 @@ def daily_records_forecast(sales: DataFrame, calendar: DataFrame, weeks: int = 4
             return x
 
         origin = float(known["day"].min()) if len(known) else 0.0
-        if len(known) == 0 or len(future) == 0:
-            coef = np.zeros(len(design_cols))
-        else:
-            coef, *_ = np.linalg.lstsq(design(known), known["y"].to_numpy(float), rcond=None)
-        predicted = design(future) @ coef if len(future) else np.zeros(0)
+        predicted = np.full(len(future), np.nan)
+        if len(known) and len(future):
+            scale = np.maximum(np.abs(design(known)).max(axis=0), 1.0)
+            past, ahead = design(known) / scale, design(future) / scale
+            coef, *_ = np.linalg.lstsq(past, known["y"].to_numpy(float), rcond=None)
+            # A prediction is determined if its row is a combination of known rows.
+            _, strength, directions = np.linalg.svd(past, full_matrices=False)
+            directions = directions[strength > 1e-9 * strength[0]]
+            outside = np.abs(ahead - ahead @ directions.T @ directions).max(axis=1)
+            predicted = np.where(outside < 1e-6, np.maximum(ahead @ coef, 0.0), np.nan)
         return pd.DataFrame(
             {
                 "store_location": future["store_location"].to_numpy(),
                 "forecast_date": future["date"].to_numpy(),
                 "week_day": future["week_day"].to_numpy(),
                 "is_bank_holiday": np.where(future["is_holiday"].to_numpy() == 1, "YES", "NO"),
-                "forecast_transactions": np.maximum(predicted, 0.0),
+                "forecast_transactions": pd.array(predicted, dtype="Float64"),
                 "fitted_days": np.full(len(future), len(known), dtype="int64"),
             }
         )

@@ -9,6 +9,7 @@ that was writing, never the work behind a finished table.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,6 +20,7 @@ from baristat.functions.calendar import month_start
 from baristat.functions.measures import MONEY, line_value, lines, records, units
 from baristat.operators.summarize import summarize
 from baristat.plans import analyses, demand, report
+from baristat.schema import TRANSACTIONS
 
 STORE = "store_location"
 
@@ -76,14 +78,24 @@ def write_all(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str)
 
 
 def refresh_report_model(spark: SparkSession, sales: DataFrame, path: str) -> DataFrame:
-    """Write the transaction-level report model, partitioned by ``month_start``.
+    """Write the transaction-level report model under ``path`` and return it.
 
-    The previous refresh is replaced as a whole. Returns the written model with
-    its columns in model order.
+    Each refresh is a folder of its own, partitioned by ``month_start``, and
+    takes the place of the previous one for ``read_report_model`` as soon as it
+    is complete. A reader of the previous one is not disturbed; its folder stays
+    until an operator removes it.
     """
-    model = report.calculated_columns(sales)
-    write_table(model, path, ["month_start"])
-    return spark.read.parquet(path).select(*model.columns)
+    started = dt.datetime.now(dt.UTC).strftime("at-%Y%m%d-%H%M%S-%f")
+    write_table(report.calculated_columns(sales), f"{path}/refresh={started}", ["month_start"])
+    return read_report_model(spark, path)
+
+
+def read_report_model(spark: SparkSession, path: str) -> DataFrame:
+    """The latest refresh of the report model under ``path``, in model column order."""
+    refreshes = spark.read.parquet(path)
+    latest = refreshes.agg(F.max("refresh")).first()[0]
+    columns = report.calculated_columns(spark.createDataFrame([], TRANSACTIONS)).columns
+    return refreshes.where(F.col("refresh") == latest).select(*columns)
 
 
 def _store_category_month(sales: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from baristat.functions.calendar import hour_of_time, month_start
-from baristat.functions.measures import lines, revenue, rows, units
+from baristat.functions.measures import MONEY, lines, revenue, rows, units
 from baristat.functions.numeric import round_ratio, scaled_integer
 from baristat.functions.product_names import cup_size
 from baristat.operators.summarize import dated, summarize
@@ -266,14 +266,13 @@ def detail_names_across_categories(sales: DataFrame) -> DataFrame:
 def store_month_category_cube(sales: DataFrame) -> DataFrame:
     """Revenue by store, calendar month and category with every subtotal and a grand total.
 
-    One ``rollup`` pass: level 0 is store x month x category, 1 store x month,
-    2 store, 3 the grand total. Each subtotal is recomputed from the rows.
+    Level 0 is store x month x category, 1 store x month, 2 store, 3 the grand
+    total. The rows are summed once; ``rollup`` adds up those exact sums.
     """
-    cube = (
-        dated(sales)
-        .withColumn("month_start", month_start(F.col("transaction_date")))
-        .rollup(STORE, "month_start", "product_category")
-        .agg(revenue().alias("revenue"), F.grouping_id().alias("_gid"))
+    month = month_start(F.col("transaction_date")).alias("month_start")
+    cells = summarize(dated(sales), [STORE, month, "product_category"], {"revenue": revenue()})
+    cube = cells.rollup(STORE, "month_start", "product_category").agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"), F.grouping_id().alias("_gid")
     )
     level = (
         F.when(F.col("_gid") == 0, 0)

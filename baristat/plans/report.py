@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from baristat.functions.calendar import hour_of_time, month_start, weekday_name, weekday_number
-from baristat.functions.measures import line_value, lines, records, revenue, units
+from baristat.functions.measures import MONEY, line_value, lines, records, revenue, units
 from baristat.functions.numeric import round_ratio, scaled_integer
 from baristat.operators.baseline import holiday_vs_weekday_baseline
 from baristat.operators.ranking import rank_within
@@ -200,15 +200,16 @@ def selection_product_ranks(sales: DataFrame, product: str = "product_detail") -
 def product_ranks_with_total(sales: DataFrame) -> DataFrame:
     """The product rank table with a total row whose ranks are blank.
 
-    One ``rollup`` pass gives the product rows and the total; ``grouping`` tells
-    the total from a product, so it never takes part in the ranking. An empty
-    selection gives no rows.
+    ``rollup`` adds the total to the product rows; ``grouping`` tells it from a
+    product, so it never takes part in the ranking. An empty selection gives no
+    rows.
     """
+    per_product = summarize(sales, ["product_detail"], {"revenue": revenue(), "records": lines()})
     rolled = (
-        sales.rollup("product_detail")
+        per_product.rollup("product_detail")
         .agg(
-            revenue().alias("revenue"),
-            lines().alias("records"),
+            F.sum("revenue").cast(MONEY).alias("revenue"),
+            F.sum("records").alias("records"),
             F.grouping("product_detail").alias("_total"),
         )
         .withColumn("is_total", F.col("_total") == 1)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from baristat.functions.numeric import round_ratio
 from baristat.schema import TRANSACTION_COLUMNS
+from baristat.session import checkpointed
 
 LINE_KEY = ["source_file", "line_no"]
 TEXT_FIELDS = ["store_location", "product_category", "product_type", "product_detail"]
@@ -103,8 +104,12 @@ def validate_export_lines(lines: DataFrame) -> DataFrame:
 
 
 def once_per_line(lines: DataFrame) -> DataFrame:
-    """Keep one copy of each (source_file, line_no); re-sent copies are equal."""
-    return lines.dropDuplicates(LINE_KEY)
+    """Keep one copy of each (source_file, line_no); re-sent copies are equal.
+
+    Lines without a number cannot be told from each other and are all kept.
+    """
+    unnumbered = F.when(F.col("line_no").isNull(), F.monotonically_increasing_id())
+    return lines.withColumn("_unnumbered", unnumbered).dropDuplicates([*LINE_KEY, "_unnumbered"]).drop("_unnumbered")
 
 
 def ingest_pos_export(lines: DataFrame) -> DataFrame:
@@ -149,17 +154,13 @@ def load_pos_export(
 ) -> None:
     """Validate export lines and write the curated rows and the quarantine.
 
-    The checked lines are persisted once and written to both tables, so the
-    export is read and validated a single time. Both writes replace their
-    target, so a rerun after a failure loads every line exactly once.
+    The checked lines are checkpointed in the shared folder and written to both
+    tables from there, so the export is read and validated a single time and a
+    lost executor costs nothing. Both writes replace their target, so a rerun
+    after a failure loads every line exactly once.
     """
-    checked = validate_export_lines(once_per_line(lines)).persist()
-    try:
-        checked.where(F.col("reason").isNull()).select(*LINE_KEY, *TRANSACTION_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(curated_path)
-        checked.where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason").write.mode(
-            "overwrite"
-        ).parquet(quarantine_path)
-    finally:
-        checked.unpersist()
+    checked = checkpointed(validate_export_lines(once_per_line(lines)))
+    valid = checked.where(F.col("reason").isNull()).select(*LINE_KEY, *TRANSACTION_COLUMNS)
+    rejected = checked.where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason")
+    valid.write.mode("overwrite").parquet(curated_path)
+    rejected.write.mode("overwrite").parquet(quarantine_path)

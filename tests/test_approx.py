@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from baristat.plans import jobs
+from baristat.plans import approx, jobs
 from baristat.sources.tables import read_transactions
 
 
@@ -74,3 +75,10 @@ def test_heavy_products_found_with_small_count_error(spark, sample_dir):
     assert {p for p, c in exact.items() if c >= 0.01 * n} <= got.keys()
     assert not {p for p, c in exact.items() if c < 0.005 * n} & got.keys()
     assert all(abs(got[p] - exact[p]) <= 0.001 * n for p in got)
+
+
+def test_all_products_above_a_small_share_are_found(spark):
+    rows = spark.range(50_000).selectExpr("id as transaction_id", "concat('product ', id % 500) as product_detail")
+    assert approx.approx_top_products_by_frequency(rows, min_share=0.001).count() == 500
+    with pytest.raises(ValueError):
+        approx.approx_top_products_by_frequency(rows, min_share=0.0001)

@@ -69,3 +69,11 @@ def test_forecast_covers_coming_weeks(spark, sample_dir):
     joined = per_store.join(last, "store_location").collect()
     assert joined and all(r.n == 14 and r.first == r.last + dt.timedelta(days=1) for r in joined)
     assert fc.where(F.col("forecast_transactions") < 0).count() == 0
+
+
+def test_forecast_is_null_where_the_history_cannot_tell(spark):
+    """Both stores of the fixture opened on Mondays and Tuesdays only."""
+    rows = model.daily_records_forecast(golden_sales(spark), golden_calendar(spark), weeks=1).collect()
+    known = {(r.store_location, r.week_day) for r in rows if r.forecast_transactions is not None}
+    assert {day for _, day in known} <= {"Monday", "Tuesday"} and ("North", "Monday") in known
+    assert len(rows) == 14

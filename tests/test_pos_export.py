@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 from decimal import Decimal
 
+import pytest
+
 from baristat.schema import EXPORT_LINES
-from baristat.sources import pos_export
+from baristat.sources import pos_export, read_sales_csv
 
 GOOD = ["1001", "2023-03-04", "7:05:09", "2", "1", "North", "11", "2.50", "Coffee", "Drip", "Drip Sm"]
 
@@ -81,3 +84,48 @@ def test_reject_summary_shares(spark):
     distinct_lines = 17
     assert got["bad_transaction_qty"] == (3, round(300 / distinct_lines, 2))
     assert sum(v[0] for v in got.values()) == 15
+
+
+def csv_folder(*files):
+    """A new folder with one register file for each list of (header names, rows)."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, (names, rows) in enumerate(files):
+        with open(f"{folder}/branch_{i}.csv", "w") as handle:
+            handle.write("\n".join(",".join(row) for row in [names, *rows]) + "\n")
+    return folder
+
+
+NAMES = EXPORT_LINES.names[:11]
+
+
+def test_every_line_of_a_csv_is_loaded(spark):
+    """A hundred lines made up for the test; half of them are equal, and all are sales."""
+    lines = read_sales_csv(spark, csv_folder((NAMES, [GOOD] * 50 + [[str(i), *GOOD[1:]] for i in range(50)])))
+    assert pos_export.ingest_pos_export(lines).count() == 100
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pos_export.load_pos_export(spark, lines, f"{out}/sales", f"{out}/rejects")
+    assert spark.read.parquet(f"{out}/sales").count() == 100
+    assert spark.read.parquet(f"{out}/rejects").count() == 0
+
+
+def test_csv_columns_are_found_by_name(spark):
+    names = ["note", *reversed(NAMES)]
+    names[names.index("store_id")] = " Store_ID"
+    folder = csv_folder((names, [["x", *reversed(GOOD[:3] + ["8", "2"] + GOOD[5:])]]))
+    [row] = pos_export.ingest_pos_export(read_sales_csv(spark, folder, multi_line=False)).collect()
+    assert (row.transaction_qty, row.store_id, row.transaction_date) == (8, 2, dt.date(2023, 3, 4))
+
+
+def test_csv_with_a_missing_or_moved_column_is_refused(spark):
+    with pytest.raises(ValueError, match="product_detail"):
+        read_sales_csv(spark, csv_folder((NAMES[:-1], [GOOD[:-1]])))
+    moved = csv_folder((NAMES, [GOOD]), (NAMES[::-1], [GOOD[::-1]]))
+    with pytest.raises(Exception, match="header"):
+        read_sales_csv(spark, moved).collect()
+
+
+def test_csv_dates_in_another_format(spark):
+    rows = [[GOOD[0], date, *GOOD[2:]] for date in ("31/12/2023", "2023-12-30", "12/31/2023")]
+    lines = read_sales_csv(spark, csv_folder((NAMES, rows)), date_format="dd/MM/yyyy")
+    dates = sorted(r.transaction_date for r in pos_export.ingest_pos_export(lines).collect())
+    assert dates == [dt.date(2023, 12, 30), dt.date(2023, 12, 31)]
