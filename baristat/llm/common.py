@@ -1,31 +1,13 @@
-"""Helpers shared by the corpus operators: lineage cuts, text keys, row keys."""
+"""Helpers shared by the corpus operators: words, result columns, row keys."""
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import Column, DataFrame, functions as F
 
-from baristat.session import CHECKPOINT_SETTING
-
 #: A word: whatever stands between ASCII white space (space, tab, newline, VT, FF, CR).
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` with its lineage cut by a reliable checkpoint in the shared folder.
-
-    The folder is the session's ``spark.checkpoint.dir``. A session without one
-    (a local session) gets a temporary folder of its own.
-    """
-    spark = df.sparkSession
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="baristat-"))
-    return df.checkpoint()
-
-
 def with_results(df: DataFrame, **columns: Column) -> DataFrame:
     """``df`` with the result columns; an input column of the same name is replaced.
 

@@ -19,7 +19,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from baristat.llm.common import WORD_PATTERN, checkpointed
+from baristat.llm.common import WORD_PATTERN
+from baristat.session import checkpointed
 
 #: Documents that meet in one group of the reduction tree.
 GROUP_ROWS = 5000

@@ -24,7 +24,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, functions as F
 
-from baristat.llm.common import checkpointed, with_results
+from baristat.llm.common import with_results
+from baristat.session import checkpointed
 
 #: Common English insults.
 INSULTS = frozenset(
