@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession, functions as F
 
@@ -71,10 +71,8 @@ class ByteBpe:
             for word in WORDS.findall(part):
                 ids = known.get(word)
                 if ids is None:
-                    if len(known) > MEMO_LIMIT:
-                        known.clear()
                     ids = np.array(self.word_ids(word), np.int32).tobytes()
-                    if len(word) < 64:
+                    if len(word) < 64 and len(known) < MEMO_LIMIT:
                         known[word] = ids
                 out.append(ids)
         return np.frombuffer(b"".join(out), np.int32)
@@ -98,10 +96,12 @@ def bpe_ids(spark: SparkSession, text: Column, file_name: str, folder: str | Non
     """
     tokenizer = spark.sparkContext.broadcast(tokenizer_text(file_name, folder))
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(tokenizer.value)
-        return pd.Series([codec.encode(t) for t in texts.fillna("")], dtype=object)
+        ids = [codec.encode(t.as_py() or "") for t in texts]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
     return encode(text.cast("string"))
 
@@ -110,9 +110,9 @@ def bpe_text(spark: SparkSession, ids: Column, file_name: str, folder: str | Non
     """The text that token ids stand for; null for null."""
     tokenizer = spark.sparkContext.broadcast(tokenizer_text(file_name, folder))
 
-    @F.pandas_udf("string")
-    def decode(lists: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
         codec = _codec(tokenizer.value)
-        return pd.Series([None if ids is None else codec.decode(ids) for ids in lists], dtype=object)
+        return pa.array([codec.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in lists], pa.string())
 
     return decode(ids)

@@ -11,8 +11,8 @@ import json
 import math
 import os
 
-#: Results that one Python worker keeps in a memory before it starts afresh.
-MEMO_LIMIT = 500_000
+#: Words or pairs of tokens whose results one Python worker remembers, those it meets first.
+MEMO_LIMIT = 200_000
 WORD_END = "</w>"
 #: Added to the code of a word's last symbol where the tokenizer marks word ends.
 LAST = 0x4000
@@ -65,9 +65,9 @@ class Merges:
         """Whether no merge joins parts of both tokens before each is whole."""
         known = self._known.get((first, second))
         if known is None:
-            if len(self._known) > MEMO_LIMIT:
-                self._known.clear()
-            known = self._known[first, second] = self._never_merged(first, second)
+            known = self._never_merged(first, second)
+            if len(self._known) < MEMO_LIMIT:
+                self._known[first, second] = known
         return known
 
     def _never_merged(self, first: int, second: int) -> bool:

@@ -28,6 +28,8 @@ from pyspark.sql import Column, SparkSession, functions as F
 
 from baristat.llm.merges import LAST, MEMO_LIMIT, Merges, byte_symbols, tokenizer_text
 
+#: Transitions that one Python worker keeps before it compiles afresh.
+MOST_TRANSITIONS = 500_000
 #: Characters of a chunk.
 CHUNK_CHARS = 1 << 16
 #: The tokenizer's words: contractions, runs of letters, single digits, runs of other signs.
@@ -61,6 +63,7 @@ class TokenCounter:
     def _start_afresh(self) -> None:
         start = ("", ((None, 0),))
         self.states, self.numbers, self.moves, self.compiled = [start], {start: 0}, [{}], 0
+        self.words: dict[str, int] = {}
 
     def _compile(self, state: int, symbol: str) -> tuple[int, int]:
         """The transition from a state: the next state and the tokens it adds."""
@@ -85,15 +88,25 @@ class TokenCounter:
     def _count(self, text: str) -> int:
         """Tokens of a text that holds no added token."""
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        if self.compiled > MEMO_LIMIT:
+        if self.compiled > MOST_TRANSITIONS:
             self._start_afresh()
-        moves, table, total = self.moves, self.table, 0
+        known, total = self.words, 0
         for word in WORDS.findall(text):
-            symbols = word.encode().decode("latin-1").translate(table)
-            state = 0
-            for symbol in symbols[:-1] + chr(ord(symbols[-1]) + LAST):
-                state, added = moves[state].get(symbol) or self._compile(state, symbol)
-                total += added
+            count = known.get(word)
+            if count is None:
+                count = self._word_count(word)
+                if len(word) < 64 and len(known) < MEMO_LIMIT:
+                    known[word] = count
+            total += count
+        return total
+
+    def _word_count(self, word: str) -> int:
+        """The sum of the counts on a word's way through the transducer."""
+        symbols = word.encode().decode("latin-1").translate(self.table)
+        state = total = 0
+        for symbol in symbols[:-1] + chr(ord(symbols[-1]) + LAST):
+            state, added = self.moves[state].get(symbol) or self._compile(state, symbol)
+            total += added
         return total
 
     def tokens(self, text: str) -> int:

@@ -15,6 +15,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -46,9 +47,16 @@ NEAR_WORDS = 4
 #: Terms that leave a task in one batch.
 BATCH_TERMS = 50_000
 _WORD = re.compile(r"[^\W\d_]+")
-_OBFUSCATED = re.compile(r"[^\W\d_]+[@$*0-9#!]+[^\W\d_]+|\b(?:[^\W\d_][ .\-_]){3,}[^\W\d_]\b")
-_SHOUTED = re.compile(r"\b[A-Z]{3,}\b")
-_STRETCHED = re.compile(r"([^\W\d_])\1{2,}")
+_SHOUTED = re.compile(r"[A-Z]{3,}")
+_CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
+#: Signs inside a word, as in "id1ot", and letters set apart, as in "i d i o t".
+_SIGNS = re.compile(r"[@$*0-9#!]+[^\W\d_]")
+_SPACED = re.compile(r"\b(?:[^\W\d_][ .\-_]){3,}[^\W\d_]\b")
+_STRETCHED = re.compile(r"(.)\1\1")
+#: What a word can be: an insult, listed in either lexicon, an address, a single letter, stretched as in "nooo".
+INSULT, BAD, ADDRESS, LETTER, STRETCHED = 1, 2, 4, 8, 16
+#: Words whose kind one Python worker remembers.
+KNOWN_WORDS = 200_000
 
 
 def terms(word: str) -> list[str]:
@@ -56,27 +64,57 @@ def terms(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in PREFIXES if len(word) > n)]
 
 
-def features(text: str, lexicon: frozenset[str]) -> list[float]:
+class WordKinds(dict):
+    """The kinds of words, as sums of the numbers above; worked out once for each word."""
+
+    def __init__(self, lexicon: frozenset[str]):
+        super().__init__()
+        self.lexicon = lexicon
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        insult = word in INSULTS
+        kind = INSULT * insult + BAD * (insult or not self.lexicon.isdisjoint(terms(word))) + ADDRESS * (word in SECOND_PERSON)
+        self[word] = kind = kind + LETTER * (len(word) == 1) + STRETCHED * bool(_STRETCHED.search(word))
+        return kind
+
+
+def features(text: str, kinds: WordKinds) -> list[float]:
     """The dense features of a text; all are 0 for an empty one."""
     words = _WORD.findall(text.lower())
+    found = np.fromiter(map(kinds.__getitem__, words), np.uint8, len(words))
     n_words, n_chars = max(1, len(words)), max(1, len(text))
-    bad = {w for w in set(words) if w in INSULTS or not lexicon.isdisjoint(terms(w))}
-    hits = [i for i, w in enumerate(words) if w in bad] if bad else []
-    near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR_WORDS) : i + NEAR_WORDS + 1]) for i in hits)
+    bad, near = np.flatnonzero(found & BAD), 0
+    if len(bad):
+        addressed = np.concatenate([[0], np.cumsum((found & ADDRESS) > 0)])
+        near = np.count_nonzero(
+            addressed[np.minimum(bad + NEAR_WORDS + 1, len(words))] > addressed[np.maximum(bad - NEAR_WORDS, 0)]
+        )
+    data = text.encode(errors="replace")
+    hidden = sum(text[m.start() - 1].isalpha() for m in _SIGNS.finditer(text) if m.start())
+    if np.count_nonzero(found & LETTER) > 3:
+        hidden += len(_SPACED.findall(text))
     return [
-        sum(words[i] in INSULTS for i in hits) / n_words,
-        len(hits) / n_words,
-        math.log1p(len(hits)),
-        float(len(bad)),
+        np.count_nonzero(found & INSULT) / n_words,
+        len(bad) / n_words,
+        math.log1p(len(bad)),
+        float(len({words[i] for i in bad})),
         near / n_words,
-        sum(map(str.isupper, text)) / n_chars if len(text) < 4096 else len(re.findall("[A-Z]", text)) / n_chars,
+        (len(data) - len(data.translate(None, _CAPITALS))) / n_chars,
         len(_SHOUTED.findall(text)) / n_words,
         (text.count("!") + text.count("?")) / n_words,
-        len(_OBFUSCATED.findall(text)) / n_words,
-        len(_STRETCHED.findall(text)) / n_words,
+        hidden / n_words,
+        np.count_nonzero(found & STRETCHED) / n_words,
     ]
 
 
+@lru_cache(maxsize=1)
+def _kinds(lexicon: frozenset[str]) -> WordKinds:
+    """One memory for each Python worker, kept from batch to batch."""
+    return WordKinds(lexicon)
+
+
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and other documents of a task each term occurs."""
     counts = Counter(), Counter()
@@ -136,7 +174,8 @@ def toxicity_scorer(
 
     @F.pandas_udf("array<double>")
     def dense(texts: pd.Series) -> pd.Series:
-        return pd.Series([features(t, lexicon.value) for t in texts.fillna("")], dtype=object)
+        kinds = _kinds(lexicon.value)
+        return pd.Series([features(t, kinds) for t in texts.fillna("")], dtype=object)
 
     def vector(text: Column) -> Column:
         return array_to_vector(dense(text))
