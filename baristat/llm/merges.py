@@ -10,9 +10,10 @@ from __future__ import annotations
 import json
 import math
 import os
+from collections.abc import Iterator
 
 #: Words or pairs of tokens whose results one Python worker remembers, those it meets first.
-MEMO_LIMIT = 200_000
+MEMO_LIMIT = 100_000
 WORD_END = "</w>"
 #: Added to the code of a word's last symbol where the tokenizer marks word ends.
 LAST = 0x4000
@@ -52,13 +53,7 @@ class Merges:
         else:
             self.ids = dict(model["vocab"])
         self.ranks = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(rules)}
-        # For each token its rightmost and leftmost parts over time, each with the rank of the merge that ends it.
-        self.right = {i: [(i, math.inf)] for i in self.ids.values()}
-        self.left = {i: [(i, math.inf)] for i in self.ids.values()}
-        for rank, (a, b) in enumerate(rules):
-            first, second, whole = self.ids[a], self.ids[b], self.ids[a + b]
-            self.right[whole] = [*self.right[second][:-1], (second, rank), (whole, math.inf)]
-            self.left[whole] = [*self.left[first][:-1], (first, rank), (whole, math.inf)]
+        self.parts = {self.ids[a + b]: (self.ids[a], self.ids[b], rank) for rank, (a, b) in enumerate(rules)}
         self._known: dict[tuple[int, int], bool] = {}
 
     def compatible(self, first: int, second: int) -> bool:
@@ -70,8 +65,16 @@ class Merges:
                 self._known[first, second] = known
         return known
 
+    def _growth(self, token: int, side: int) -> Iterator[tuple[int, float]]:
+        """A token's leftmost (0) or rightmost (1) parts over time, each with the rank of the merge that ends it."""
+        stages = [(token, math.inf)]
+        while token in self.parts:
+            rank, token = self.parts[token][2], self.parts[token][side]
+            stages.append((token, rank))
+        return reversed(stages)
+
     def _never_merged(self, first: int, second: int) -> bool:
-        parts, others = iter(self.right[first]), iter(self.left[second])
+        parts, others = self._growth(first, 1), self._growth(second, 0)
         (part, part_end), (other, other_end) = next(parts), next(others)
         while True:
             rank = self.ranks.get((part, other), math.inf)

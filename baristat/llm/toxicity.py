@@ -55,8 +55,8 @@ _SPACED = re.compile(r"\b(?:[^\W\d_][ .\-_]){3,}[^\W\d_]\b")
 _STRETCHED = re.compile(r"(.)\1\1")
 #: What a word can be: an insult, listed in either lexicon, an address, a single letter, stretched as in "nooo".
 INSULT, BAD, ADDRESS, LETTER, STRETCHED = 1, 2, 4, 8, 16
-#: Words whose kind one Python worker remembers.
-KNOWN_WORDS = 200_000
+#: Words whose kind one Python worker remembers, those it meets first.
+KNOWN_WORDS = 50_000
 
 
 def terms(word: str) -> list[str]:
@@ -72,11 +72,11 @@ class WordKinds(dict):
         self.lexicon = lexicon
 
     def __missing__(self, word: str) -> int:
-        if len(self) > KNOWN_WORDS:
-            self.clear()
         insult = word in INSULTS
         kind = INSULT * insult + BAD * (insult or not self.lexicon.isdisjoint(terms(word))) + ADDRESS * (word in SECOND_PERSON)
-        self[word] = kind = kind + LETTER * (len(word) == 1) + STRETCHED * bool(_STRETCHED.search(word))
+        kind += LETTER * (len(word) == 1) + STRETCHED * bool(_STRETCHED.search(word))
+        if len(self) < KNOWN_WORDS:
+            self[word] = kind
         return kind
 
 
