@@ -88,6 +88,11 @@ def _codec(tokenizer_json: str) -> ByteBpe:
     return ByteBpe(tokenizer_json)
 
 
+def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+
+
 def bpe_ids(spark: SparkSession, text: Column, file_name: str, folder: str | None = None) -> Column:
     """The token ids of each whole text as ``array<int>``; none for a null or empty text.
 
@@ -99,9 +104,7 @@ def bpe_ids(spark: SparkSession, text: Column, file_name: str, folder: str | Non
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(tokenizer.value)
-        ids = [codec.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+        return _id_lists([codec.encode(t.as_py() or "") for t in texts])
 
     return encode(text.cast("string"))
 
@@ -116,3 +119,21 @@ def bpe_text(spark: SparkSession, ids: Column, file_name: str, folder: str | Non
         return pa.array([codec.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in lists], pa.string())
 
     return decode(ids)
+
+
+def bpe_round_trip(spark: SparkSession, text: Column, file_name: str, folder: str | None = None) -> Column:
+    """The token ids of each whole text and the text they decode to, as ``struct<ids, decoded>``.
+
+    Gives what ``bpe_ids`` and ``bpe_text`` give one after the other, but in one
+    pass, so that a task needs one Python worker with one vocabulary. A null
+    text counts as an empty one.
+    """
+    tokenizer = spark.sparkContext.broadcast(tokenizer_text(file_name, folder))
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        codec = _codec(tokenizer.value)
+        ids = [codec.encode(t.as_py() or "") for t in texts]
+        return pa.StructArray.from_arrays([_id_lists(ids), pa.array(map(codec.decode, ids), pa.string())], ["ids", "decoded"])
+
+    return both(text.cast("string"))

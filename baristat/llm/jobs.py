@@ -105,10 +105,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(docs: DataFrame) -> DataFrame:
     """Token ids of every text and the text they decode to, as digests."""
-    spark = docs.sparkSession
-    encoded = docs.select("doc_id", bpe.bpe_ids(spark, F.col("text"), ENCODING_TOKENIZER).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.bpe_text(spark, F.col("ids"), ENCODING_TOKENIZER).alias("decoded"))
-    return decoded.select(
+    both = bpe.bpe_round_trip(docs.sparkSession, F.col("text"), ENCODING_TOKENIZER)
+    return docs.select("doc_id", both.alias("both")).select("doc_id", "both.ids", "both.decoded").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from baristat.llm import bpe, token_counts
+from baristat.llm.jobs import token_digests
 from baristat.llm.merges import tokenizer_text
 
 COUNTING, ENCODING = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -74,9 +75,15 @@ def test_whole_table(spark, sample_dir, libraries):
     ids = bpe.bpe_ids(spark, text, ENCODING)
     rows = docs.select("text", token_counts.token_count(spark, text, COUNTING).alias("n"), ids.alias("ids")).withColumn(
         "back", bpe.bpe_text(spark, F.col("ids"), ENCODING)
-    )
+    ).withColumn("both", bpe.bpe_round_trip(spark, text, ENCODING))
     for row in rows.collect():
         text = row["text"] or ""
         assert row["n"] == len(libraries[COUNTING].encode(text, add_special_tokens=False).ids)
         assert row["ids"] == libraries[ENCODING].encode(text, add_special_tokens=False).ids
         assert row["back"] == text
+        assert row["both"].asDict() == {"ids": row["ids"], "decoded": text}
+
+
+def test_round_trip_takes_one_python_step(spark, sample_dir):
+    plan = token_digests(spark.read.parquet(f"{sample_dir}/documents.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
