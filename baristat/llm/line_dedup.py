@@ -28,6 +28,8 @@ LEAST_FILTER_BITS = 2**20
 MOST_FILTER_BITS = 2**30
 #: Bytes of a filter that travel as one row.
 SLICE_BYTES = 2**16
+#: Documents whose lines a task holds at a time.
+BATCH_ROWS = 1000
 _PROBES = 3
 
 
@@ -36,6 +38,11 @@ def line_keys(text: str | None) -> list[bytes]:
     return [line.strip() for line in (text or "").encode(errors="replace").lower().split(b"\n")]
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``BATCH_ROWS`` at most."""
+    return (batch.slice(start, BATCH_ROWS) for batch in batches for start in range(0, batch.num_rows, BATCH_ROWS))
+
+
 def _hash(key: bytes, min_chars: int) -> int:
     """A line's hash; 0 for one with fewer than ``min_chars`` characters."""
     long_enough = len(key) >= min_chars and (key.isascii() or len(key.decode()) >= min_chars)
@@ -68,7 +75,7 @@ def _fill_filters(n_bits: int, min_chars: int):
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros(n_bits // 8, np.uint8), np.zeros(n_bits // 8, np.uint8)
-        for batch in batches:
+        for batch in _small(batches):
             lines = [h for text in batch.column(0).to_pylist() for h in {_hash(k, min_chars) for k in line_keys(text)} if h]
             hashes, copies = np.unique(np.array(lines, np.uint64), return_counts=True)
             at = _bits(hashes, n_bits)
@@ -119,7 +126,7 @@ def _suspected_lines(bitmap: Broadcast, min_chars: int):
     """The lines that other documents may hold too; ``first`` is false where a document repeats one."""
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             keys = [line_keys(text) for text in batch.column("text").to_pylist()]
             rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
             lines = np.concatenate([np.arange(len(k)) for k in keys]) if keys else rows

@@ -23,6 +23,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -58,9 +59,9 @@ def fingerprint(text: str, n_words: int) -> int:
 def fingerprints(text: Column, n_words: int) -> Column:
     """``fingerprint`` of each text as a signed 64-bit number; a null text has no words."""
 
-    @F.pandas_udf("bigint")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, n_words) for t in texts.fillna("")], dtype="int64")
+    @F.arrow_udf("bigint")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(t.as_py() or "", n_words) for t in texts], pa.int64())
 
     return of(text.cast("string"))
 

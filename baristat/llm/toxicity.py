@@ -18,7 +18,6 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -172,13 +171,13 @@ def toxicity_scorer(
     examples = checkpointed(texts.join(F.broadcast(marked), "id"))
     lexicon = docs.sparkSession.sparkContext.broadcast(learned_lexicon(examples))
 
-    @F.pandas_udf("array<double>")
-    def dense(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<double>")
+    def dense(texts: pa.Array) -> pa.Array:
         kinds = _kinds(lexicon.value)
-        return pd.Series([features(t, kinds) for t in texts.fillna("")], dtype=object)
+        return pa.array([features(t.as_py() or "", kinds) for t in texts], pa.list_(pa.float64()))
 
     def vector(text: Column) -> Column:
-        return array_to_vector(dense(text))
+        return array_to_vector(dense(text.cast("string")))
 
     rows = checkpointed(examples.select(vector(F.col("text")).alias("x"), F.col("toxic").cast("double").alias("y"), F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(10)).alias("fold")).coalesce(4))
     kinds = rows.groupBy((F.col("fold") < 7).alias("fit")).agg(F.avg("y").alias("toxic")).collect()
@@ -187,18 +186,15 @@ def toxicity_scorer(
         share = rows.agg(F.avg("y")).first()[0] or 0.0
         return lambda frame: with_results(frame, score=F.lit(share), predicted=F.lit(int(share >= 0.5)))
     trees = GBTClassifier(featuresCol="x", labelCol="y", maxIter=15, maxDepth=3, maxBins=32, seed=7).fit(rows.where("fold < 7"))
-    unseen = trees.transform(rows.where("fold >= 7")).select("y", vector_to_array("probability")[1].alias("p"))
-    steps = IsotonicRegression(featuresCol="p", labelCol="y").fit(unseen)
-    edges, heights = steps.boundaries.toArray(), steps.predictions.toArray()
-
-    @F.pandas_udf("double")
-    def calibrated(p: pd.Series) -> pd.Series:
-        """The calibrated chance; a small share of the trees' own keeps the order inside a step."""
-        return pd.Series(0.98 * np.interp(p, edges, heights) + 0.02 * p)
+    chance_of_trees = vector_to_array("probability")[1].alias("p")
+    unseen = trees.transform(rows.where("fold >= 7")).select("y", chance_of_trees)
+    steps = IsotonicRegression(featuresCol="p", labelCol="y", predictionCol="step").fit(unseen)
+    # A small share of the trees' own chance keeps the order inside a step.
+    calibrated = 0.98 * F.col("step") + 0.02 * F.col("p")
 
     def score(frame: DataFrame) -> DataFrame:
         packed = frame.select(F.struct("*").alias("row"), vector(F.col(text_col)).alias("x"))
-        scored = trees.transform(packed).select("row.*", calibrated(vector_to_array("probability")[1]).alias("__calibrated"))
+        scored = steps.transform(trees.transform(packed).select("row", chance_of_trees)).select("row.*", calibrated.alias("__calibrated"))
         chance = F.col("__calibrated")
         return with_results(scored, score=chance, predicted=(chance >= 0.5).cast("int")).drop("__calibrated")
 
