@@ -88,9 +88,23 @@ def _codec(tokenizer_json: str) -> ByteBpe:
     return ByteBpe(tokenizer_json)
 
 
-def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+class _Column:
+    """An Arrow column of ids or texts that grows by one row's bytes at a time, so that a batch is held once."""
+
+    def __init__(self):
+        self.ends, self.data = [0], bytearray()
+
+    def add(self, row: bytes) -> None:
+        self.data += row
+        self.ends.append(len(self.data))
+
+    def ids(self) -> pa.ListArray:
+        values = pa.Array.from_buffers(pa.int32(), len(self.data) // 4, [None, pa.py_buffer(self.data)])
+        return pa.ListArray.from_arrays(pa.array([end // 4 for end in self.ends], pa.int32()), values)
+
+    def texts(self) -> pa.StringArray:
+        offsets = pa.array(self.ends, pa.int32()).buffers()[1]
+        return pa.StringArray.from_buffers(len(self.ends) - 1, offsets, pa.py_buffer(self.data))
 
 
 def bpe_ids(spark: SparkSession, text: Column, file_name: str, folder: str | None = None) -> Column:
@@ -104,7 +118,10 @@ def bpe_ids(spark: SparkSession, text: Column, file_name: str, folder: str | Non
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(tokenizer.value)
-        return _id_lists([codec.encode(t.as_py() or "") for t in texts])
+        ids = _Column()
+        for text in texts:
+            ids.add(codec.encode(text.as_py() or "").tobytes())
+        return ids.ids()
 
     return encode(text.cast("string"))
 
@@ -133,7 +150,11 @@ def bpe_round_trip(spark: SparkSession, text: Column, file_name: str, folder: st
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def both(texts: pa.Array) -> pa.Array:
         codec = _codec(tokenizer.value)
-        ids = [codec.encode(t.as_py() or "") for t in texts]
-        return pa.StructArray.from_arrays([_id_lists(ids), pa.array(map(codec.decode, ids), pa.string())], ["ids", "decoded"])
+        ids, decoded = _Column(), _Column()
+        for text in texts:
+            found = codec.encode(text.as_py() or "")
+            ids.add(found.tobytes())
+            decoded.add(codec.decode(found).encode())
+        return pa.StructArray.from_arrays([ids.ids(), decoded.texts()], ["ids", "decoded"])
 
     return both(text.cast("string"))
