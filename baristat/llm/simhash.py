@@ -181,17 +181,27 @@ def fingerprint_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n_words: int = 4, radius: int = 4
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    n_words: int = 4,
+    radius: int = 4,
+    keep_largest: bool = False,
 ) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
 
-    See ``fingerprint_groups`` for what makes a group. Where the smallest id
-    repeats in a group, one of its rows stays; in groups without any id, one row
-    stays. Columns are returned as they came.
+    With ``keep_largest`` it is the one with the largest id. See
+    ``fingerprint_groups`` for what makes a group. Where the chosen id repeats in
+    a group, one of its rows stays; in groups without any id, one row stays.
+    Columns are returned as they came.
     """
     groups = fingerprint_groups(docs, id_col, text_col, n_words, radius)
-    chosen = groups.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("first"))
-    keep = chosen.select(F.col("first.id").alias("id"), F.col("first.text_hash").alias("text_hash"))
+    if keep_largest:
+        choice = F.max(F.struct(F.col("id").isNotNull(), "id", "text_hash"))
+    else:
+        choice = F.min(F.struct(F.col("id").isNull(), "id", "text_hash"))
+    chosen = groups.groupBy("root").agg(choice.alias("chosen"))
+    keep = chosen.select(F.col("chosen.id").alias("id"), F.col("chosen.text_hash").alias("text_hash"))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
     same = rows["id"].eqNullSafe(keep["id"]) & (rows["text_hash"] == keep["text_hash"])
     return rows.join(keep, same, "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")

@@ -28,8 +28,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group whose fingerprints are linked by 4 bits or fewer."""
-    return simhash.drop_near_duplicates(docs, n_words=4, radius=4)
+    """One document of each group whose fingerprints are linked by 4 bits or fewer.
+
+    It is the one with the largest id, as that is where a repeated line was left.
+    """
+    return simhash.drop_near_duplicates(docs, n_words=4, radius=4, keep_largest=True)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

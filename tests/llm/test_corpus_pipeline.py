@@ -20,6 +20,17 @@ def test_stages(spark, sample_dir):
     assert stages["source mixture"](spark, docs, sample_dir).columns == columns
 
 
+def test_shared_line_survives_near_duplicates(spark, sample_dir):
+    """Documents 1 and 4 are near copies; 4 is the last to hold the line that it shares with 2 and 3."""
+    line = "this line stands in four documents"
+    body = lambda name: " ".join(f"{name}{i}" for i in range(2000))
+    rows = [(1, f"{body('a')}\n{line}"), (2, f"{body('b')}\n{line}"), (3, f"{body('c')}\n{line}"), (4, f"{body('a')}\n{line}\nend")]
+    docs, stages = spark.createDataFrame(rows, "doc_id bigint, text string"), dict(corpus_pipeline.STAGES)
+    kept = stages["near-duplicates"](spark, stages["line dedup"](spark, docs, sample_dir), sample_dir).collect()
+    assert len(kept) == 3
+    assert [r["doc_id"] for r in kept if line in r["text"]] == [4]
+
+
 def test_run(spark, sample_dir):
     encoded = corpus_pipeline.run(spark, sample_dir)
     assert encoded.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
