@@ -103,17 +103,23 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return score(docs.withColumn("held_out", held_out)).select("doc_id", "held_out", "score", "predicted")
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
-    """Token ids of every text and the text they decode to, as digests."""
+def token_ids(docs: DataFrame) -> DataFrame:
+    """Token ids of every text, their number, and digests of them and of the text they decode to."""
     both = bpe.bpe_round_trip(docs.sparkSession, F.col("text"), ENCODING_TOKENIZER)
     return docs.select("doc_id", both.alias("both")).select("doc_id", "both.ids", "both.decoded").select(
         "doc_id",
+        "ids",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         _sha256(F.col("decoded")).alias("decoded_sha256"),
     )
 
 
+def token_digests(docs: DataFrame) -> DataFrame:
+    """``token_ids`` without the ids themselves."""
+    return token_ids(docs).drop("ids")
+
+
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return token_digests(_table(spark, folder, "documents"))

@@ -41,8 +41,8 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document taken, as digests, and of the text they decode to."""
-    return jobs.token_digests(docs)
+    """Token ids of each document taken, with digests to check them and the text they decode to."""
+    return jobs.token_ids(docs)
 
 
 STAGES = [

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from baristat.llm import simhash
+from baristat.llm import bpe, jobs, simhash
 
 
 def test_stages(spark, sample_dir):
@@ -33,8 +35,11 @@ def test_shared_line_survives_near_duplicates(spark, sample_dir):
 
 def test_run(spark, sample_dir):
     encoded = corpus_pipeline.run(spark, sample_dir)
-    assert encoded.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert encoded.columns == ["doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256"]
     assert encoded.count() > 0
+    decoded = F.sha2(bpe.bpe_text(spark, F.col("ids"), jobs.ENCODING_TOKENIZER).cast("binary"), 256)
+    right = (F.size("ids") == F.col("n_tokens")) & (decoded == F.col("decoded_sha256"))
+    assert encoded.where(~F.coalesce(right, F.lit(False))).isEmpty()
 
 
 def test_empty_documents(spark, sample_dir):
