@@ -109,17 +109,22 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], seed: i
 def train_on(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_docs: int = TRAINING_DOCS) -> ByteNetwork | None:
     """The network for the languages of ``docs``; None if no row has a language and a text.
 
-    Learns from ``max_docs`` rows at most, those with the least hashes of their
-    text, and ``WINDOWS_PER_DOC`` windows of each, at places that hash picks.
+    Learns from ``max_docs`` texts at most, those with the least hashes, and
+    ``WINDOWS_PER_DOC`` windows of each, at places that hash picks. Copies of a
+    text with the same language count once.
     """
     text, last = F.col(text_col), F.greatest(F.char_length(text_col) - WINDOW, F.lit(0)) + 1
     places = [F.pmod(F.xxhash64(text, F.lit(i)), last).cast("int") + 1 for i in range(WINDOWS_PER_DOC)]
     pieces = F.array(*(F.substring(text, place, F.lit(WINDOW)) for place in places))
     labelled = docs.where(F.col(lang_col).isNotNull() & text.rlike(r"\p{L}"))
+    marked = labelled.select(F.xxhash64(text, F.lit("order")).alias("order"), F.col(lang_col).alias("lang"), pieces.alias("pieces"))
+    # Only hashes and languages are shuffled to find the texts, not their pieces.
+    key = ["order", "lang"]
+    chosen = marked.select(*key).distinct().orderBy(*key).limit(max_docs)
     sample = (
-        labelled.select(F.xxhash64(text, F.lit("order")).alias("order"), F.col(lang_col).alias("lang"), pieces.alias("pieces"))
-        .orderBy("order", "lang")
-        .limit(max_docs)
+        marked.join(F.broadcast(chosen), key)
+        .dropDuplicates(key)
+        .orderBy(*key)
         .toPandas()
         .explode("pieces")
     )

@@ -29,6 +29,11 @@ def test_odd_texts(spark):
     assert (got[3]["lang"], got[4]["lang"]) == ("en", "de") and got[5]["lang"] in ("de", "en")
 
 
+def test_copies_do_not_fill_the_sample(spark):
+    docs = spark.createDataFrame([("the cat sat on the mat", "en"), ("die Katze sitzt auf der Matte", "de")] * 20, "text string, lang string")
+    assert language.train_on(docs, max_docs=4).languages == ["de", "en"]
+
+
 def test_no_labels(spark):
     docs = spark.createDataFrame([("some text", None)], "text string, lang string")
     network = language.train_on(docs)
