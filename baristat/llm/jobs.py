@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from baristat.llm import (
-    bpe, fingerprints, hamming_search, language, line_dedup, mixing, sharding, simhash, token_counts, toxicity,
+    bpe, fingerprints, hamming_search, infilling, language, line_dedup, minhash, mixing, sharding, simhash, token_counts, toxicity,
 )
 
 SHARDS = 24
@@ -141,3 +141,30 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(
         F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), F.col("component").alias("component_id")
     )
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was cut and rearranged, with digests of the result and of the text restored from it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    cut = infilling.fill_in_middle(docs)
+    return cut.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        _sha256(F.col("infilled")).alias("output_sha256"),
+        _sha256(infilling.restored(F.col("infilled"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of 4-word runs and the smallest id of those with 80 % of runs in common."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    groups = minhash.near_duplicate_components(docs, n_words=4)
+    return groups.select(
+        F.col("id").alias("doc_id"),
+        F.col("n_runs").alias("n_shingles"),
+        F.col("component").alias("component_id"),
+        F.col("id").eqNullSafe(F.col("component")).alias("kept"),
+    )
