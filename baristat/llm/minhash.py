@@ -11,7 +11,7 @@ share no bucket with a probability below 1 in 10 million.
 A bucket is never compared pair by pair. Stars bound the number of candidates:
 every member is compared with a few members drawn as centres, on the full sets.
 Groups that links have joined are then one, and new stars are drawn between
-what is left apart, until a round of them finds no link.
+what is left apart.
 """
 
 from __future__ import annotations
@@ -28,6 +28,11 @@ BINS = 128
 BAND_BINS = 4
 #: Centres drawn in each bucket in one round.
 CENTRES = 4
+#: Rounds of stars. Groups of thousands with few similar pairs gain from more.
+ROUNDS = 2
+#: Tables of node numbers are sent to every executor up to this many rows, and the
+#: sets of a round's centres up to this many runs: 8 MB each.
+BROADCAST_NUMBERS = 2**20
 
 _FILL_ORDER = np.random.default_rng(42).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -94,14 +99,21 @@ def _runs(text: Column, n_words: int) -> Column:
     return of(text.cast("string"))
 
 
-def _star_pairs(members: DataFrame, first_seed: int) -> DataFrame:
+def _broadcast_if(table: DataFrame, numbers: int) -> DataFrame:
+    """``table``, marked for broadcast if it holds few enough numbers."""
+    return F.broadcast(table) if numbers <= BROADCAST_NUMBERS else table
+
+
+def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
     """Members of each bucket paired with its centres: ``node``, ``root`` and ``centre``.
 
     A centre is the member nearest to a random number by exclusive or, so centres
-    are found by aggregates, however large a bucket is. Buckets with one root only
-    are left out.
+    are found by aggregates, however large a bucket is. In the first round all
+    buckets use the same numbers: documents that meet in many buckets then mostly
+    meet the same centres, and few pairs join most of them. Later each bucket
+    draws its own. Buckets with one root only are left out.
     """
-    seeds = [F.xxhash64("key", F.lit(first_seed + i)) for i in range(CENTRES)]
+    seeds = [F.xxhash64(F.col("key") if turn else F.lit(0), F.lit(turn), F.lit(i)) for i in range(CENTRES)]
     drawn = members.groupBy("key").agg(
         *(F.min(F.col("node").bitwiseXOR(seed)).alias(f"c{i}") for i, seed in enumerate(seeds)),
         (F.min("root") < F.max("root")).alias("apart"),
@@ -111,34 +123,39 @@ def _star_pairs(members: DataFrame, first_seed: int) -> DataFrame:
     return members.join(stars, "key").select("node", "root", F.explode("centres").alias("centre")).distinct()
 
 
-def similar_components(members: DataFrame, sets: DataFrame, similarity_percent: int) -> DataFrame:
-    """``node`` and ``component`` of every node that similar pairs inside buckets connect to others.
+def similar_roots(members: DataFrame, sets: DataFrame, similarity_percent: int) -> DataFrame:
+    """``node`` and ``root`` of every member: equal roots for nodes that similar pairs in buckets connect.
 
     ``members`` has a row for each bucket ``key`` and ``node``, ``sets`` the
-    ``runs`` of each node. Every link is confirmed on both full sets.
+    ``runs`` of each node. Every link is confirmed on both full sets, and no pair
+    is compared twice.
     """
     in_both = F.size(F.array_intersect("runs", "centre_runs")).cast("bigint")
     in_any = F.size("runs") + F.size("centre_runs") - in_both
-    of_centre = sets.select(F.col("node").alias("centre"), F.col("runs").alias("centre_runs"))
-    links = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    roots, seed = links.toDF("node", "component"), 0
-    while True:
-        rooted = members.join(roots, "node", "left").select("key", "node", F.coalesce("component", "node").alias("root"))
-        centre_roots = roots.select(F.col("node").alias("centre"), F.col("component").alias("centre_root"))
-        pairs = _star_pairs(rooted, seed).join(centre_roots, "centre", "left").where("root <> coalesce(centre_root, centre)")
-        found = checkpointed(
-            pairs.select(F.least("node", "centre").alias("node"), F.greatest("node", "centre").alias("centre"))
-            .distinct()
-            .join(sets, "node")
-            .join(of_centre, "centre")
+    members = members.withColumn("root", F.col("node"))
+    compared = None
+    for turn in range(ROUNDS):
+        roots = members.select("node", "root").distinct()
+        pairs = _star_pairs(members, turn).join(roots.toDF("centre", "centre_root"), "centre").where("root <> centre_root")
+        if compared:
+            pairs = pairs.join(compared, ["node", "centre"], "left_anti")
+        pairs = checkpointed(pairs)
+        used = pairs.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
+        used_sets = sets.join(_broadcast_if(used, used.count()), "node", "left_semi")
+        drawn = pairs.select(F.col("centre").alias("node")).distinct()
+        centres = checkpointed(used_sets.join(_broadcast_if(drawn, drawn.count()), "node", "left_semi").toDF("centre", "centre_runs"))
+        in_centres = centres.agg(F.sum(F.size("centre_runs"))).first()[0] or 0
+        linked = (
+            pairs.join(used_sets, "node")
+            .join(_broadcast_if(centres, in_centres), "centre")
             .where(in_both * 100 >= in_any * similarity_percent)
-            .select(F.col("node").alias("a"), F.col("centre").alias("b"))
         )
-        if found.isEmpty():
-            return roots
-        links = links.union(found)
-        roots = checkpointed(connected_components(links))
-        seed += CENTRES
+        found = checkpointed(linked.select(F.col("root").alias("a"), F.col("centre_root").alias("b")).distinct())
+        joined = connected_components(found).toDF("root", "component")
+        members = checkpointed(members.join(joined, "root", "left").select("key", "node", F.coalesce("component", "root").alias("root")))
+        pairs = pairs.select("node", "centre")
+        compared = compared.union(pairs) if compared else pairs
+    return members.select("node", "root").distinct()
 
 
 def near_duplicate_components(
@@ -165,12 +182,13 @@ def near_duplicate_components(
     keyed = marked.where("node is not null").dropDuplicates(["node"]).select("node", "text_hash", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg((F.min("node") < F.max("node")).alias("shared")).where("shared").select("key")
     members = checkpointed(keyed.join(shared, "key"))
-    wanted = members.select("node", "text_hash").distinct()
-    texts = docs.select(text_hash.alias("text_hash"), F.col(text_col).alias("text")).join(wanted, "text_hash").dropDuplicates(["node"])
+    wanted = checkpointed(members.select("node", "text_hash").distinct())
+    texts = docs.select(text_hash.alias("text_hash"), F.col(text_col).alias("text"))
+    texts = texts.join(_broadcast_if(wanted, 2 * wanted.count()), "text_hash").dropDuplicates(["node"])
     sets = checkpointed(texts.select("node", _runs(F.col("text"), n_words).alias("runs")))
-    roots = similar_components(members.select("key", "node"), sets, similarity_percent)
+    roots = similar_roots(members.select("key", "node"), sets, similarity_percent)
     nodes = marked.where("node is not null").groupBy("node").agg(F.min("id").alias("least_id"))
-    named = nodes.join(roots, "node", "left").select("node", "least_id", F.coalesce("component", "node").alias("root"))
+    named = nodes.join(roots, "node", "left").select("node", "least_id", F.coalesce("root", "node").alias("root"))
     least = named.groupBy("root").agg(F.min("least_id").alias("component"))
     components = named.join(least, "root").select("node", "component")
     return marked.join(components, "node", "left").select(
