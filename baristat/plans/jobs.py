@@ -9,9 +9,12 @@ wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from baristat.plans import analyses, approx, demand, model, outputs, products, quality, report, trends
+from baristat.plans import (
+    analyses, approx, backtest, clean_model, demand, growth, history, model, outputs, preparation, products, publishing, quality,
+    report, trends,
+)
 from baristat.session import checkpoint_root, run_folder
 from baristat.sources import pos_export
 from baristat.sources.tables import read_calendar, read_export_lines, read_transactions
@@ -145,7 +148,10 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.revenue_breakdown(_sales(spark, data_dir), ["store_location", "product_category"])
+    """The breakdown as the overview page shows it, read from the page's tables."""
+    folder = run_folder(spark, "overview_page")
+    outputs.build_overview_page(spark, _sales(spark, data_dir), folder)
+    return spark.read.parquet(f"{folder}/revenue_breakdown").orderBy("dimension", F.desc("revenue"), "member")
 
 
 def store_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,6 +232,14 @@ def eda_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def report_qa(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publishing.report_qa(spark, _sales(spark, data_dir), run_folder(spark, "report_qa"))
+
+
+def clean_report_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_model.write_clean_model(spark, _sales(spark, data_dir), run_folder(spark, "clean_model"))
+
+
 # Trends.
 
 
@@ -257,6 +271,14 @@ def category_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.category_share_by_month(_sales(spark, data_dir))
 
 
+def monthly_price_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.monthly_price_volume_mix(_sales(spark, data_dir))
+
+
+def comparable_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.comparable_store_growth(_sales(spark, data_dir))
+
+
 # Products.
 
 
@@ -343,6 +365,14 @@ def daily_records_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.daily_records_forecast(_sales(spark, data_dir), _calendar(spark, data_dir))
 
 
+def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtest.demand_forecast_backtest(_sales(spark, data_dir), _calendar(spark, data_dir))
+
+
+def morning_preparation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return preparation.morning_preparation_plan(_sales(spark, data_dir))
+
+
 # Data quality.
 
 
@@ -406,3 +436,11 @@ def pos_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pos_export_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return pos_export.pos_export_reject_summary(read_export_lines(spark, data_dir))
+
+
+def nightly_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A history begun with the transactions and extended by the exports; returns its daily summary."""
+    folder = run_folder(spark, "history")
+    history.start_history(spark, _sales(spark, data_dir), folder)
+    history.load_exports(spark, read_export_lines(spark, data_dir), folder)
+    return history.daily_summary(spark, folder)

@@ -140,6 +140,7 @@ def build_overview_page(
         "revenue_by_category": total_by(["product_category"]).orderBy(
             F.desc("revenue"), "product_category"
         ),
+        "revenue_breakdown": report.revenue_breakdown(summary),
         "monthly_revenue_trend": total_by(
             [STORE, "month_start"], summary.where(F.col("month_start").isNotNull())
         ),

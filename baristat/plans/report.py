@@ -120,9 +120,20 @@ def overview_kpis(sales: DataFrame) -> DataFrame:
     )
 
 
-def revenue_breakdown(sales: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Revenue by the given keys, highest first (revenue by store, by category)."""
-    return summarize(sales, list(by), {"revenue": revenue()}).orderBy(F.desc("revenue"), *by)
+def revenue_breakdown(sales: DataFrame) -> DataFrame:
+    """Revenue of each store and of each product category, the highest first.
+
+    ``sales`` may be a selection, or a summary of one that has ``revenue`` beside
+    both names. Stores and categories both add up to its total revenue.
+    """
+    both = [STORE, "product_category"]
+    if "revenue" not in sales.columns:
+        sales = summarize(sales, both, {"revenue": revenue()})
+    members = F.array(*(F.struct(F.lit(name).alias("dimension"), F.col(column).alias("member")) for name, column in zip(("store", "category"), both)))
+    return (
+        summarize(sales.select("revenue", F.inline(members)), ["dimension", "member"], {"revenue": F.sum("revenue").cast(MONEY)})
+        .orderBy("dimension", F.desc("revenue"), "member")
+    )
 
 
 def monthly_revenue_trend(sales: DataFrame, by: Sequence[str] = (STORE,)) -> DataFrame:

@@ -10,7 +10,7 @@ from tests.helpers import assert_same_rows, duckdb_rows
 
 REFERENCE = oracle_queries()
 # Analyses whose reference mixes floating-point means; compared with a tolerance.
-LOOSE = {"holiday_history", "monthly_growth_decomposition", "weekday_baseline", "store_daily_baseline"}
+LOOSE = {"holiday_history", "monthly_price_volume_mix", "monthly_growth_decomposition", "weekday_baseline", "store_daily_baseline"}
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE))

@@ -32,11 +32,6 @@ def test_every_written_table_has_the_rows_listed(spark, sample_dir, job):
             assert_same_rows(table.collect(), getattr(jobs, r["table"])(spark, sample_dir).collect())
 
 
-def test_revenue_breakdown(spark):
-    rows = report.revenue_breakdown(golden_sales(spark), ["store_location", "product_category"]).collect()
-    assert [tuple(map(str, r)) for r in rows[:2]] == [("North", "Beans", "18.00"), ("North", "Coffee", "11.00")]
-
-
 def test_weekday_hours_count_all_trading_days(spark):
     """North opened on three Mondays of the fixture, and on one of them sold at seven."""
     rows = {(r.store_location, r.weekday_number, r.hour): r for r in demand.store_weekday_hour_activity(golden_sales(spark)).collect()}
