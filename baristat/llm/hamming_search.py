@@ -22,6 +22,8 @@ from baristat.session import checkpointed
 BITS = 64
 SEGMENT_BITS = 16
 SEGMENTS = BITS // SEGMENT_BITS
+#: Codes that give each query a first bound for the distance of its neighbours.
+SAMPLE_CODES = 4096
 
 
 def binary_codes(vectors: Column, seed: int = 42) -> Column:
@@ -62,6 +64,20 @@ def _probes(known: list[np.ndarray], radius: int):
     return probe
 
 
+def _with_bounds(queries: DataFrame, codes: DataFrame, wanted: int) -> DataFrame:
+    """``query`` and ``bound``: no neighbour is further away than the ``wanted``-th of a sample of codes."""
+    sample = np.array([r["code"] for r in codes.select("code").orderBy(F.xxhash64("code")).limit(SAMPLE_CODES).collect()], np.int64)
+
+    def bound(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            bounds = [np.partition(np.bitwise_count((sample ^ query).view(np.uint64)), wanted - 1)[wanted - 1] for query in frame["query"]]
+            yield pd.DataFrame({"query": frame["query"], "bound": np.array(bounds, np.int32)})
+
+    if not 0 < wanted <= len(sample):
+        return queries.withColumn("bound", F.lit(BITS))
+    return queries.mapInPandas(bound, "query bigint, bound int")
+
+
 def nearest_codes(rows: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` rows nearest to each query by Hamming distance, ties by the smaller id.
 
@@ -91,17 +107,19 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int, id_col: str = "ve
     values = index.select("segment", "value").distinct().toPandas()
     known = [values.loc[values["segment"] == i, "value"].to_numpy(np.int32) for i in range(SEGMENTS)]
 
-    open_queries = checkpointed(asked.select(F.col("code").alias("query")).distinct())
+    open_queries = checkpointed(_with_bounds(asked.select(F.col("code").alias("query")).distinct(), codes, wanted))
     best = open_queries.limit(0).select("query", F.lit(0).alias("distance"), F.lit(None).cast(stored.schema["id"].dataType).alias("id"))
     done = []
     nearest = Window.partitionBy("query").orderBy("distance", "id")
     for radius in range(SEGMENT_BITS + 1):
-        probes = open_queries.mapInPandas(_probes(known, radius), "query bigint, segment int, value int")
+        probes = open_queries.select("query").mapInPandas(_probes(known, radius), "query bigint, segment int, value int")
         differing = F.col("query").bitwiseXOR(F.col("code"))
         apart = F.array(*(F.bit_count(_segment(differing, i)) for i in range(SEGMENTS)))
         # Several segments may lead to a row; it counts where the first of its nearest segments does.
         found = (
-            probes.join(index, ["segment", "value"])
+            probes.join(open_queries, "query")
+            .join(index, ["segment", "value"])
+            .where(F.bit_count(differing) <= F.col("bound"))
             .withColumn("apart", apart)
             .where((F.array_min("apart") == radius) & (F.array_position("apart", radius) == F.col("segment") + 1))
             .select("query", F.bit_count(differing).alias("distance"), F.explode("ids").alias("id"))
@@ -112,9 +130,12 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int, id_col: str = "ve
         )
         covered = SEGMENTS * (radius + 1) - 1
         within = F.count_if(F.col("distance") <= covered) >= wanted
-        finished = best.groupBy("query").agg(within.alias("finished")).where("finished").select("query")
+        furthest = F.when(F.count("*") >= wanted, F.max("distance"))
+        reached = best.groupBy("query").agg(within.alias("finished"), furthest.alias("furthest"))
+        finished = reached.where("finished").select("query")
         done.append(best.join(finished, "query", "left_semi"))
-        open_queries = checkpointed(open_queries.join(finished, "query", "left_anti"))
+        closer = open_queries.join(reached, "query", "left").where("not coalesce(finished, false)")
+        open_queries = checkpointed(closer.select("query", F.least("bound", "furthest").alias("bound")))
         if open_queries.isEmpty():
             break
     results = done[0]
