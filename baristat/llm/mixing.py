@@ -54,9 +54,9 @@ def source_targets(sizes: DataFrame, most_repeats: float) -> DataFrame:
     return levels.select("source", "source_size", F.least(level * F.col("weight"), "limit").alias("target"))
 
 
-def _uniform(key: Column, level: int) -> Column:
-    """A draw from 0 to 1 that depends on the key and the level of the tree alone."""
-    return F.pmod(F.xxhash64(key, F.lit(f"draw {level}")), F.lit(2**53)) / float(2**53)
+def _uniform(key: Column, level: int, name: str = "draw") -> Column:
+    """A draw from 0 to 1 that depends on the key, the level of the tree and the name alone."""
+    return F.pmod(F.xxhash64(key, F.lit(f"{name} {level}")), F.lit(2**53)) / float(2**53)
 
 
 def _settle(group: pd.DataFrame) -> pd.DataFrame:
@@ -64,7 +64,7 @@ def _settle(group: pd.DataFrame) -> pd.DataFrame:
 
     Large documents meet first, as small ones can then take up what is left.
     """
-    group = group.sort_values(["size", "draw"], ascending=False, kind="stable")
+    group = group.sort_values(["size", "turn"], ascending=False, kind="stable")
     words = (group["size"] * group["rows"]).to_numpy(float)
     chance, copies = group["chance"].to_numpy(float).copy(), np.full(len(group), np.nan)
     held = None
@@ -88,9 +88,20 @@ def _settle(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _settle_all(group: pd.DataFrame) -> pd.DataFrame:
-    """The root of a source's tree: the last document goes to the nearer side."""
+    """The root of a source's tree: the last document goes to the nearer side.
+
+    The words that this adds or takes away are made up for by smaller documents
+    of the group, the largest that fit first.
+    """
     group = _settle(group)
-    return group.assign(copies=group["copies"].fillna(group["chance"].round()))
+    copies = group["copies"].fillna(group["chance"].round()).to_numpy(float).copy()
+    words = (group["size"] * group["rows"]).to_numpy(float)
+    too_many = float(((copies - group["chance"]) * words)[group["copies"].isna()].sum())
+    for i in np.flatnonzero(group["copies"].notna()):
+        if copies[i] == (too_many > 0) and words[i] <= abs(too_many):
+            copies[i] = 1 - copies[i]
+            too_many += words[i] if copies[i] else -words[i]
+    return group.assign(copies=copies)
 
 
 def planned_copies(
@@ -140,14 +151,14 @@ def planned_copies(
         .drop("of")
         .withColumn("times", times)
         .withColumn("chance", F.col("times") - F.floor("times"))
-        .withColumn("draw", _uniform(key, 0))
+        .withColumns({"draw": _uniform(key, 0), "turn": _uniform(key, 0, "turn")})
         .withColumn("copies", F.when((F.col("size") == 0) | (F.col("chance") < 1e-9), (F.col("draw") < F.col("chance")).cast("double")))
     )
     settled = [planned.where("copies is not null")]
     undecided, level = planned.where("copies is null"), 0
     while groups:
         dealt = undecided.withColumns(
-            {"draw": _uniform(key, level), "group": F.pmod(F.xxhash64(key, F.lit(level)), F.col("groups"))}
+            {"draw": _uniform(key, level), "turn": _uniform(key, level, "turn"), "group": F.pmod(F.xxhash64(key, F.lit(level)), F.col("groups"))}
         )
         rounded = checkpointed(
             dealt.groupBy("source", "group").applyInPandas(

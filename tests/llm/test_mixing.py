@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from baristat.llm import mixing
@@ -52,6 +54,21 @@ def test_targets_are_met(spark, group_rows):
     assert sorted(map(str, plan)) == sorted(map(str, again))
 
 
+def test_documents_of_every_size_keep_their_chance():
+    """Seven documents of each of three sizes, each with a chance of 0.3."""
+    rng, taken = np.random.default_rng(1), np.zeros(21)
+    for _ in range(3000):
+        group = pd.DataFrame({"size": np.repeat([10, 20, 40], 7), "rows": 1, "chance": 0.3, "draw": rng.random(21), "turn": rng.random(21)})
+        taken += mixing._settle_all(group).sort_index()["copies"].to_numpy()
+    assert np.abs(taken.reshape(3, 7).mean(axis=1) / 3000 - 0.3).max() < 0.04
+
+
+def test_small_documents_make_up_for_a_large_one():
+    group = pd.DataFrame({"size": [900] + [10] * 100, "rows": 1, "chance": 0.5, "draw": 0.4, "turn": np.linspace(0, 1, 101)})
+    settled = mixing._settle_all(group)
+    assert abs((settled["copies"] * settled["size"]).sum() - 950) <= 10
+
+
 def test_documents_are_repeated_as_planned(spark):
     docs = spark.createDataFrame(made_up_rows(), SCHEMA)
     mixed = mixing.mix_documents(docs)
