@@ -52,17 +52,14 @@ def _typed(name: str, date_format: str) -> Column:
     return text if isinstance(kind, StringType) else text.try_cast(kind)
 
 
-def read_extract(
-    spark: SparkSession, path: str, sep: str = ",", date_format: str = "yyyy-MM-dd", multi_line: bool = True
-) -> DataFrame:
-    """Every line of the files under ``path`` as a typed transaction row.
+def read_fields(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = True) -> DataFrame:
+    """The transaction columns of every line of the files under ``path``, as text.
 
-    Adds ``source_file``, ``fits`` and, for lines that don't fit, ``fields``, an
-    array of their texts in the order of the transaction table, and ``line``, the
-    whole line if it has too few or too many fields. Columns
-    are found by name in each file's header; further columns are left out. Empty
-    text becomes NULL, all other text stays as it is. Raises ``ValueError`` if a
-    file lacks a column, before any line is read.
+    Adds ``source_file`` and, for lines with too few or too many fields, the whole
+    line as ``_broken_line``. Columns are found by name in each file's header, in
+    any order and case; further columns are left out. Text stays as it is, but
+    empty text becomes NULL. Raises ``ValueError`` if a file lacks a column,
+    before any line is read.
 
     In files whose lines end in CR LF, line breaks inside values become LF.
     Quoted fields may span lines, so each file is read by one task. Files without
@@ -82,21 +79,30 @@ def read_extract(
         .option("columnPruning", False)
         .option("columnNameOfCorruptRecord", BROKEN_LINE)
     )
-    parts = []
+    empty = StructType([StructField(name, StringType()) for name in [*TRANSACTION_COLUMNS, "source_file", BROKEN_LINE]])
+    lines = [] if groups else [spark.createDataFrame([], empty)]
     for names, files in groups.values():
         # A further column may have any name, so it gets one by its position.
         fields = [name if name in TRANSACTION_COLUMNS else f"_further_{i}" for i, name in enumerate(names)]
         schema = StructType([StructField(name, StringType()) for name in [*fields, BROKEN_LINE]])
         text = [F.nullif(F.col(name), F.lit("")).alias(name) for name in TRANSACTION_COLUMNS]
-        parts.append(reader.schema(schema).csv(files).select(*text, F.col("_metadata.file_path").alias("source_file"), BROKEN_LINE))
-    if not parts:
-        empty = StructType([StructField(name, StringType()) for name in [*TRANSACTION_COLUMNS, "source_file", BROKEN_LINE]])
-        parts = [spark.createDataFrame([], empty)]
-    lines = reduce(DataFrame.unionByName, parts)
+        lines.append(reader.schema(schema).csv(files).select(*text, F.col("_metadata.file_path").alias("source_file"), BROKEN_LINE))
+    return reduce(DataFrame.unionByName, lines)
+
+
+def read_extract(
+    spark: SparkSession, path: str, sep: str = ",", date_format: str = "yyyy-MM-dd", multi_line: bool = True
+) -> DataFrame:
+    """The lines of ``read_fields`` as typed transaction rows.
+
+    Adds ``source_file``, ``fits`` and, for lines that don't fit, ``fields``, an
+    array of their texts in the order of the transaction table, and ``line``, the
+    whole line if it has too few or too many fields.
+    """
     values = {name: _typed(name, date_format) for name in TRANSACTION_COLUMNS}
     misfits = [F.col(name).isNotNull() & value.isNull() for name, value in values.items()]
     fits = F.col(BROKEN_LINE).isNull() & ~reduce(Column.__or__, misfits)
-    return lines.select(
+    return read_fields(spark, path, sep, multi_line).select(
         *(value.alias(name) for name, value in values.items()),
         "source_file",
         fits.alias("fits"),

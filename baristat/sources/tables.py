@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from baristat.schema import CALENDAR, EXPORT_LINES, TRANSACTION_COLUMNS, TRANSACTIONS
+from baristat.sources.csv_import import read_fields
 
 TRANSACTIONS_TABLE = "coffee_transactions"
 CALENDAR_TABLE = "holiday_calendar"
@@ -43,35 +43,16 @@ def read_sales_csv(
 ) -> DataFrame:
     """Read delimited register files as all-string export lines.
 
-    Columns are found by their names in the header, in any order and case;
-    further columns are left out. A missing column is an error, and so is a file
-    whose header differs from the first file's. Every field stays text (no
-    schema inference). ``date_format`` is the pattern of the dates in the files,
-    if it is not ``yyyy-MM-dd``; dates that do not follow it stay as they are
-    and fail validation.
-
-    Quoted fields may span lines. Files without such fields can be read with
-    ``multi_line=False``, which lets several tasks share a large file.
+    See ``csv_import.read_fields`` for how files are read. ``date_format`` is the
+    pattern of the dates in the files, if it is not ``yyyy-MM-dd``; dates that do
+    not follow it stay as they are and fail validation.
 
     ``source_file`` is the file each row came from. Delimited text carries no
     line numbers, so ``line_no`` is NULL; pass the result to
     ``baristat.sources.pos_export`` to type and check it.
     """
-    reader = spark.read.option("header", True).option("sep", sep).option("multiLine", multi_line)
-    header = reader.csv(path).columns
-    by_name = {name.strip().lower(): name for name in header}
-    missing = [name for name in TRANSACTION_COLUMNS if name not in by_name]
-    if missing:
-        raise ValueError(f"no column {', '.join(missing)} in the header of {path}")
-    fields = StructType([StructField(name, StringType()) for name in header])
-    raw = reader.option("enforceSchema", False).schema(fields).csv(path)
-    found = {name: F.col(f"`{by_name[name]}`") for name in TRANSACTION_COLUMNS}
+    lines = read_fields(spark, path, sep, multi_line)
     if date_format:
-        date = found["transaction_date"]
-        iso = F.date_format(F.try_to_date(F.trim(date), date_format), "yyyy-MM-dd")
-        found["transaction_date"] = F.coalesce(iso, date)
-    return raw.select(
-        *(column.alias(name) for name, column in found.items()),
-        F.col("_metadata.file_path").alias("source_file"),
-        F.lit(None).cast("bigint").alias("line_no"),
-    )
+        iso = F.date_format(F.try_to_date(F.trim("transaction_date"), date_format), "yyyy-MM-dd")
+        lines = lines.withColumn("transaction_date", F.coalesce(iso, "transaction_date"))
+    return lines.select(*TRANSACTION_COLUMNS, "source_file", F.lit(None).cast("bigint").alias("line_no"))

@@ -12,6 +12,7 @@ import pytest
 
 from baristat.schema import TRANSACTION_COLUMNS
 from baristat.sources.csv_import import import_sales_csv, misfit_lines
+from baristat.sources.tables import read_sales_csv
 
 # Made-up rows with every character that delimited text has to protect.
 TEXTS = ['"a\\"', 'say "hi", twice', "two\nlines", "two\r\nlines", "tail\\", " spaced ", "pipe | comma ,", "Café", "''", "x"]
@@ -80,3 +81,10 @@ def test_a_file_without_a_column_is_refused(spark, folder):
     with pytest.raises(ValueError, match="b.csv.*transaction_id"):
         import_sales_csv(spark, str(folder / "*.csv"), str(folder / "table"))
     assert not (folder / "table").exists()
+
+
+def test_register_lines_keep_their_text(spark, folder):
+    write(folder / "a.csv", ROWS[:5], TRANSACTION_COLUMNS, date="%d.%m.%Y")
+    write(folder / "b.csv", ROWS[5:], TRANSACTION_COLUMNS[::-1], date="%d.%m.%Y")
+    found = read_sales_csv(spark, str(folder), date_format="dd.MM.yyyy").collect()
+    assert sorted((int(r.transaction_id), r.transaction_date, r.product_detail) for r in found) == [(r[0], str(r[1]), r[10]) for r in ROWS]

@@ -116,12 +116,12 @@ def test_csv_columns_are_found_by_name(spark):
     assert (row.transaction_qty, row.store_id, row.transaction_date) == (8, 2, dt.date(2023, 3, 4))
 
 
-def test_csv_with_a_missing_or_moved_column_is_refused(spark):
+def test_csv_with_a_missing_column_is_refused_and_moved_ones_are_found(spark):
     with pytest.raises(ValueError, match="product_detail"):
         read_sales_csv(spark, csv_folder((NAMES[:-1], [GOOD[:-1]])))
     moved = csv_folder((NAMES, [GOOD]), (NAMES[::-1], [GOOD[::-1]]))
-    with pytest.raises(Exception, match="header"):
-        read_sales_csv(spark, moved).collect()
+    found = pos_export.ingest_pos_export(read_sales_csv(spark, moved)).drop("source_file").collect()
+    assert len(found) == 2 and found[0] == found[1]
 
 
 def test_csv_dates_in_another_format(spark):
