@@ -13,15 +13,25 @@ from baristat.llm import jobs, line_dedup, mixing, simhash, toxicity
 from baristat.session import run_folder
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all further columns in one, so that no result can take the name of any."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("others"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that ``_packed`` was given, with the text as it is now."""
+    return packed.select(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in columns))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents not predicted to be toxic, by a model learned from the folder's labels."""
     score = toxicity.toxicity_scorer(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score(docs).where(F.col("predicted") == 0).select(docs.columns)
+    return _unpacked(score(_packed(docs)).where(F.col("predicted") == 0), docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that three or more of them share; one keeps each line."""
-    shorter = line_dedup.drop_repeated_lines(docs).select(docs.columns)
+    shorter = _unpacked(line_dedup.drop_repeated_lines(_packed(docs)), docs.columns)
     if "n_chars" in docs.columns:
         shorter = shorter.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return shorter
