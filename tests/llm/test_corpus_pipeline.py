@@ -46,3 +46,12 @@ def test_empty_documents(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sample_dir).count() == 0
+
+
+def test_stages_leave_columns_with_the_names_of_results_alone(spark, sample_dir):
+    mine = {name: F.lit(f"my {name}") for name in ("score", "predicted", "n_lines", "n_dropped")}
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").withColumns(mine)
+    for stage in (corpus_pipeline.without_toxic, corpus_pipeline.without_repeated_lines):
+        kept = stage(spark, docs, sample_dir)
+        assert kept.columns == docs.columns
+        assert [tuple(r) for r in kept.select(*mine).distinct().collect()] == [tuple(f"my {name}" for name in mine)]
