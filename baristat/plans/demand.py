@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from baristat.functions.calendar import hour_of_time, weekday_number
-from baristat.functions.measures import MONEY, lines, revenue, units
+from baristat.functions.measures import MONEY, lines, revenue, rows, units
 from baristat.functions.numeric import round_ratio, scaled_integer
 from baristat.operators import baseline
-from baristat.operators.summarize import summarize
+from baristat.operators.summarize import dated, summarize
 from baristat.plans.report import hourly_activity
 
 STORE = "store_location"
@@ -171,3 +171,37 @@ def holiday_history(sales: DataFrame, calendar: DataFrame) -> DataFrame:
         round_ratio(F.col("_total"), F.col("occurrences")).alias("avg_transactions"),
         F.round(F.col("_pct_mean"), 2).alias("avg_pct_difference"),
     )
+
+
+def notable_dates(sales: DataFrame, calendar: DataFrame, weeks: int = 4) -> DataFrame:
+    """Dates on which the stores together were busier or quieter than usual, holiday or not.
+
+    A store-day's normal level is the store's mean count of rows with an id on the
+    same weekday up to ``weeks`` weeks before and after. The day itself and
+    holidays are no part of it, so a holiday changes no other date. Store-days
+    with nothing to compare with are left out.
+    """
+    count = F.col("records")
+    daily = dated(sales).groupBy("store_id", "transaction_date").agg(lines().alias("records"))
+    around = (
+        Window.partitionBy("store_id", F.weekday("transaction_date"))
+        .orderBy(F.unix_date("transaction_date"))
+        .rangeBetween(-7 * weeks, 7 * weeks)
+    )
+    ordinary = F.col("is_bank_holiday") == "NO"
+    compared = (
+        baseline.tag_holidays(daily, calendar)
+        .withColumn("days", F.count_if(ordinary).over(around) - F.when(ordinary, 1).otherwise(0))
+        .withColumn("total", F.coalesce(F.sum(F.when(ordinary, count)).over(around), F.lit(0)) - F.when(ordinary, count).otherwise(0))
+        .where("days > 0")
+    )
+    dates = compared.groupBy("transaction_date").agg(
+        F.min("bank_holiday").alias("bank_holiday"),
+        rows().alias("stores"),
+        F.count_if(count * F.col("days") > F.col("total")).alias("busier_stores"),
+        F.count_if(count * F.col("days") < F.col("total")).alias("quieter_stores"),
+        F.sum("records").alias("records"),
+        F.sum(F.col("total") / F.col("days")).alias("normal_records"),
+    )
+    excess = F.try_divide(100 * (count - F.col("normal_records")), F.col("normal_records"))
+    return dates.withColumn("pct_difference", excess).orderBy(F.desc_nulls_last(F.abs("pct_difference")), "transaction_date")

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from baristat.plans import (
-    analyses, approx, backtest, clean_model, demand, growth, history, model, outputs, preparation, products, publishing, quality,
-    report, trends,
+    analyses, approx, availability, backtest, clean_model, demand, growth, history, model, outputs, preparation, products, publishing,
+    quality, recovery, report, restatements, trends,
 )
 from baristat.session import checkpoint_root, run_folder
 from baristat.sources import pos_export
@@ -236,6 +236,13 @@ def report_qa(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.report_qa(spark, _sales(spark, data_dir), run_folder(spark, "report_qa"))
 
 
+def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the report over all transactions; returns its pages' tables and their sizes."""
+    path = f"{checkpoint_root(spark)}/baristat/published_report"
+    published = publishing.publish_report(spark, _sales(spark, data_dir), _calendar(spark, data_dir), path)
+    return published.select("page", "table_name", "row_count")
+
+
 def clean_report_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_model.write_clean_model(spark, _sales(spark, data_dir), run_folder(spark, "clean_model"))
 
@@ -302,6 +309,14 @@ def store_quantity_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.store_quantity_drivers(_sales(spark, data_dir))
 
 
+def store_value_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.store_value_drivers(_sales(spark, data_dir))
+
+
+def product_availability_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return availability.product_availability_gaps(_sales(spark, data_dir))
+
+
 def store_product_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.store_product_pricing(_sales(spark, data_dir))
 
@@ -341,6 +356,10 @@ def holiday_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.holiday_history(_sales(spark, data_dir), _calendar(spark, data_dir))
 
 
+def notable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.notable_dates(_sales(spark, data_dir), _calendar(spark, data_dir))
+
+
 def extreme_days_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.extreme_days_per_store(_sales(spark, data_dir), _calendar(spark, data_dir), k=3)
 
@@ -438,6 +457,17 @@ def pos_export_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return pos_export.pos_export_reject_summary(read_export_lines(spark, data_dir))
 
 
+def restated_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatements.restated_store_days(read_export_lines(spark, data_dir))
+
+
+def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export with corrections; returns the lines that were corrected."""
+    folder = run_folder(spark, "corrected_export_load")
+    recovery.load_with_corrections(spark, read_export_lines(spark, data_dir), folder)
+    return recovery.recovered_lines(spark, folder)
+
+
 def nightly_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history begun with the transactions and extended by the exports; returns its daily summary."""
     folder = run_folder(spark, "history")

@@ -116,6 +116,46 @@ def store_quantity_drivers(sales: DataFrame) -> DataFrame:
     )
 
 
+def store_value_drivers(sales: DataFrame) -> DataFrame:
+    """Why a store's mean row value differs from the chain's: product mix, prices or quantities.
+
+    The mix effect is what the store's choice of products would change if each row
+    were worth the chain's mean for its product. The price effect is what its
+    units cost more than at the chain's revenue per unit. The rest comes from
+    larger or smaller quantities, so the three add up to the difference. Rows
+    without a price or a quantity don't count. Cup sizes are products of their own.
+    """
+    known = sales.where("unit_price is not null and transaction_qty is not null")
+    sold = summarize(known, ["store_id", "product_id"], {"records": rows(), "units": units(), "revenue": revenue()})
+    chain = lambda name: F.sum(name).over(Window.partitionBy("product_id")).cast("double")
+    usual_value = F.col("records") * chain("revenue") / chain("records")
+    usual_price = F.when(chain("units") > 0, F.col("revenue") - F.col("units") * chain("revenue") / chain("units"))
+    stores = summarize(
+        sold.withColumns({"usual_value": usual_value, "dearer": F.coalesce(usual_price, F.lit(0.0))}),
+        ["store_id"],
+        {name: F.sum(name) for name in ("records", "revenue", "usual_value", "dearer")},
+    )
+    everything = lambda name: F.sum(name).over(Window.partitionBy()).cast("double")
+    effects = stores.select(
+        "store_id",
+        "records",
+        (F.col("revenue").cast("double") / F.col("records")).alias("avg_record_value"),
+        (everything("revenue") / everything("records")).alias("chain_avg_record_value"),
+        (F.col("usual_value") / F.col("records")).alias("usual_value"),
+        (F.col("dearer") / F.col("records")).alias("price_effect"),
+    )
+    return effects.select(
+        "store_id",
+        "records",
+        "avg_record_value",
+        "chain_avg_record_value",
+        (F.col("avg_record_value") - F.col("chain_avg_record_value")).alias("difference"),
+        (F.col("usual_value") - F.col("chain_avg_record_value")).alias("mix_effect"),
+        "price_effect",
+        (F.col("avg_record_value") - F.col("usual_value") - F.col("price_effect")).alias("quantity_effect"),
+    )
+
+
 def store_product_pricing(sales: DataFrame) -> DataFrame:
     """Realised revenue per unit and the price range of each product in each store."""
     priced = sales.where(F.col("unit_price").isNotNull() & F.col("transaction_qty").isNotNull())

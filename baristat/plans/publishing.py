@@ -1,7 +1,9 @@
-"""Checks that the written report pages agree with the analyses."""
+"""Checks the written report pages against the analyses and publishes them together."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from baristat.functions.measures import MONEY
@@ -22,6 +24,22 @@ STORE = {
     "avg_record_quantity": ("avg_item_qty", "avg_record_quantity"),
 }
 
+#: Published tables of each page, and the page's table that holds each.
+PAGES = {
+    "overview_page": {name: name for name in ("overview_kpis", "revenue_breakdown", "monthly_revenue_trend")},
+    "store_product_page": {
+        name: name for name in ("store_scorecard", "top_products_by_revenue", "top_products_by_frequency", "product_ranks_with_total")
+    },
+    "trends_demand_page": {
+        name: name for name in ("monthly_revenue_trend", "monthly_transaction_trend", "avg_daily_records_by_weekday", "hourly_activity")
+    }
+    | {"holiday_vs_weekday_baseline": "holiday_comparison"},
+}
+
+
+class ReportCheckFailed(Exception):
+    """The new report has figures that disagree with the analyses; it was not published."""
+
 
 def _figures(table: DataFrame, scope: str, columns: dict[str, str], value: str) -> DataFrame:
     """One row per measure of each row of ``table``."""
@@ -64,3 +82,45 @@ def report_qa(spark: SparkSession, sales: DataFrame, folder: str) -> DataFrame:
     outputs.build_store_product_page(spark, sales, f"{folder}/stores")
     headline = spark.read.parquet(f"{folder}/overview/overview_kpis")
     return compare_headlines(sales, headline, spark.read.parquet(f"{folder}/stores/store_scorecard"))
+
+
+def publish_report(spark: SparkSession, sales: DataFrame, calendar: DataFrame, path: str) -> DataFrame:
+    """Build all report pages from ``sales``, check them and publish them as one report under ``path``.
+
+    Spark lists a table's files when the table is read, so files that are added
+    during the run count in no page. Each report has a folder of its own. What makes
+    it the published one is its entry in the index, a single file that is written
+    last: readers find the whole previous report or the whole new one. If a check
+    fails, the previous report stays and ``ReportCheckFailed`` is raised.
+
+    Returns the published tables, see ``published_tables``.
+    """
+    version = dt.datetime.now(dt.UTC).strftime("%Y%m%d-%H%M%S-%f")
+    folder = f"{path}/reports/{version}"
+    written = {
+        "overview_page": outputs.build_overview_page(spark, sales, f"{folder}/overview_page"),
+        "store_product_page": outputs.build_store_product_page(spark, sales, f"{folder}/store_product_page"),
+        "trends_demand_page": outputs.build_trends_demand_page(spark, sales, calendar, f"{folder}/trends_demand_page"),
+    }
+    headline = spark.read.parquet(f"{folder}/overview_page/overview_kpis")
+    scorecard = spark.read.parquet(f"{folder}/store_product_page/store_scorecard")
+    wrong = compare_headlines(sales, headline, scorecard).where("not matches").count()
+    if wrong:
+        raise ReportCheckFailed(f"{wrong} figures of {folder} disagree with the analyses")
+    index = [
+        (version, page, name, row["rows"], row["path"])
+        for page, tables in written.items()
+        for row in tables.collect()
+        for name, table in PAGES[page].items()
+        if table == row["table"]
+    ]
+    entry = spark.createDataFrame(index, "version string, page string, table_name string, row_count bigint, path string")
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/index")
+    return published_tables(spark, path)
+
+
+def published_tables(spark: SparkSession, path: str) -> DataFrame:
+    """``page``, ``table_name``, ``row_count`` and ``path`` of each table of the report published last."""
+    index = spark.read.parquet(f"{path}/index")
+    latest = index.agg(F.max("version")).first()[0]
+    return index.where(F.col("version") == latest).drop("version")

@@ -11,6 +11,8 @@ JVM-side expressions; a line never enters Python.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +44,8 @@ PRICE = r"^[0-9]+(\.[0-9]{1,2})?$"
 BROKEN_TEXT = "[\r\n\"]"
 
 
-def _trimmed(name: str) -> Column:
+def trimmed(name: str) -> Column:
+    """A field's text without white space at its ends."""
     return F.regexp_replace(F.col(name), EDGE_SPACE, "")
 
 
@@ -51,13 +54,13 @@ def _whole_number(text: Column, type_name: str) -> Column:
     return F.when(text.rlike(DIGITS), text.try_cast(type_name))
 
 
-def validate_export_lines(lines: DataFrame) -> DataFrame:
+def validate_export_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Trim, check and type export lines; adds ``reason`` (NULL for a valid line).
 
     Returns the line key, the eleven typed transaction columns (NULL where a
-    field does not parse) and ``reason``.
+    field does not parse), ``reason`` and the further columns named in ``keep``.
     """
-    t = {name: _trimmed(name) for name in TRANSACTION_COLUMNS}
+    t = {name: trimmed(name) for name in TRANSACTION_COLUMNS}
     transaction_id = _whole_number(t["transaction_id"], "bigint")
     transaction_date = F.when(
         t["transaction_date"].rlike(ISO_DATE), F.try_to_date(t["transaction_date"], "yyyy-MM-dd")
@@ -100,6 +103,7 @@ def validate_export_lines(lines: DataFrame) -> DataFrame:
         t["product_type"].alias("product_type"),
         t["product_detail"].alias("product_detail"),
         reason.alias("reason"),
+        *keep,
     )
 
 

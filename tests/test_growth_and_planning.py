@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from baristat.plans import backtest, clean_model, growth, preparation, publishing, report
+from baristat.plans import availability, backtest, clean_model, demand, growth, preparation, products, publishing, report
 from baristat.schema import CALENDAR, TRANSACTIONS
 from tests.fixtures import golden_calendar, golden_sales
 
@@ -100,3 +100,35 @@ def test_breakdown_by_store_and_category_has_one_total(spark):
     assert found[-2:] == [("store", "North", "42.50"), ("store", "South", "9.00")]
     totals = {d: sum(Decimal(value) for dimension, _, value in found if dimension == d) for d in ("store", "category")}
     assert totals["store"] == totals["category"]
+
+
+def test_gaps_count_trading_days_only(spark):
+    """Product 1 sells on the 1st, 2nd and 8th; the store trades on the 4th and 5th too and is closed on other days."""
+    rows = [("2023-01-01", 1, 1, 3, "1.00"), ("2023-01-02", 1, 1, 1, "1.00"), ("2023-01-08", 1, 1, 1, "1.00"), (None, 1, 1, 9, "1.00")]
+    rows += [(f"2023-01-0{day}", 1, 2, 1, "1.00") for day in (1, 4, 5, 8)] + [("2023-01-03", 2, 1, 1, "1.00")]
+    found = {(r.store_id, r.product_id): r for r in availability.product_availability_gaps(sales(spark, rows)).collect()}
+    assert set(found) == {(1, 1), (1, 2)}
+    gap = found[1, 1]
+    # Five units on five trading days, two of them in the gap.
+    assert (gap.gap_start.day, gap.gap_end.day, gap.trading_days, gap.expected_units) == (4, 5, 2, 2.0)
+    assert (found[1, 2].gap_start.day, found[1, 2].gap_end.day) == (2, 2)
+
+
+def test_a_dates_level_leaves_out_holidays_and_far_weeks(spark):
+    """Mondays with 2, 6, 4 and (five weeks after the first) 9 rows; the second is a holiday."""
+    rows = [(date, 1, 1, 1, "1.00") for date, n in (("2023-01-02", 2), ("2023-01-09", 6), ("2023-01-16", 4), ("2023-02-06", 9)) for _ in range(n)]
+    holiday = spark.createDataFrame([(dt.date(2023, 1, 9), "Made-up Day")], CALENDAR)
+    found = {str(r.transaction_date)[5:]: r for r in demand.notable_dates(sales(spark, rows), holiday).collect()}
+    assert {date: r.normal_records for date, r in found.items()} == {"01-02": 4.0, "01-09": 5.0, "01-16": 5.5, "02-06": 4.0}
+    assert (found["01-09"].bank_holiday, found["01-09"].busier_stores, found["01-09"].pct_difference) == ("Made-up Day", 1, 20.0)
+    assert (found["01-02"].quieter_stores, found["01-02"].pct_difference) == (1, -50.0)
+
+
+def test_value_drivers_add_up(spark):
+    """Store 1 sells the dear product, store 2 the cheap one at a higher price and in pairs."""
+    rows = [("2023-01-02", 1, 1, 1, "6.00"), ("2023-01-02", 1, 2, 1, "1.00"), ("2023-01-02", 2, 2, 2, "2.50"), ("2023-01-02", 2, 2, None, "2.50")]
+    one, two = products.store_value_drivers(sales(spark, rows)).orderBy("store_id").collect()
+    # The chain's mean row is worth 4.00; product 2's is worth 3.00 at 2.00 a unit.
+    assert (one.records, one.avg_record_value, one.chain_avg_record_value) == (2, 3.5, 4.0)
+    assert (one.mix_effect, one.price_effect, one.quantity_effect) == pytest.approx((0.5, -0.5, -0.5))
+    assert (two.difference, two.mix_effect, two.price_effect, two.quantity_effect) == pytest.approx((1.0, -1.0, 1.0, 1.0))
