@@ -7,6 +7,8 @@ which store names are spelt in more than one way.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -63,44 +65,29 @@ def grain_profile(sales: DataFrame) -> DataFrame:
 def column_null_profile(sales: DataFrame) -> DataFrame:
     """Per column: NULLs, distinct non-NULL values and, for text, padded and empty values.
 
-    The table is unpivoted to (column, value) once and reduced to distinct
-    values per column before counting, instead of eleven distinct aggregates.
-    Values are compared as their text form, which is exact for these types.
+    Each column is reduced to its distinct values by an aggregate of its own,
+    which reads that column alone; together they read the table once.
     """
-    text_columns = {f.name for f in sales.schema.fields if isinstance(f.dataType, StringType)}
-    long_form = sales.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("position"),
-                        F.lit(name).alias("column_name"),
-                        F.lit(name in text_columns).alias("is_text"),
-                        F.col(name).cast("string").alias("value"),
-                    )
-                    for i, name in enumerate(TRANSACTION_COLUMNS)
-                ]
-            )
-        ).alias("cell")
-    ).select("cell.*")
-    per_value = long_form.groupBy("position", "column_name", "is_text", "value").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    value = F.col("value")
-    padded = value.isNotNull() & (value != "") & (F.regexp_replace(value, EDGE_SPACE, "") != value)
-    profile = per_value.groupBy("position", "column_name", "is_text").agg(
-        F.sum(F.when(value.isNull(), F.col("n")).otherwise(0)).alias("null_count"),
-        F.count("value").alias("distinct_values"),
-        F.sum(F.when(padded, F.col("n")).otherwise(0)).alias("padded_count"),
-        F.sum(F.when(value == "", F.col("n")).otherwise(0)).alias("empty_count"),
-    )
-    return profile.orderBy("position").select(
-        "column_name",
-        F.col("null_count").cast("bigint"),
-        F.col("distinct_values").cast("bigint"),
-        F.when(F.col("is_text"), F.col("padded_count")).cast("bigint").alias("padded_count"),
-        F.when(F.col("is_text"), F.col("empty_count")).cast("bigint").alias("empty_count"),
-    )
+
+    def profile(position: int, name: str) -> DataFrame:
+        value, n = F.col("value"), F.col("n")
+        number_of = lambda condition: F.coalesce(F.sum(F.when(condition, n)), F.lit(0)).cast("bigint")
+        if isinstance(sales.schema[name].dataType, StringType):
+            padded, empty = number_of((value != "") & (F.regexp_replace(value, EDGE_SPACE, "") != value)), number_of(value == "")
+        else:
+            padded = empty = F.lit(None).cast("bigint")
+        values = sales.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        return values.agg(
+            F.lit(position).alias("position"),
+            F.lit(name).alias("column_name"),
+            number_of(value.isNull()).alias("null_count"),
+            F.count("value").alias("distinct_values"),
+            padded.alias("padded_count"),
+            empty.alias("empty_count"),
+        )
+
+    profiles = (profile(i, name) for i, name in enumerate(TRANSACTION_COLUMNS))
+    return reduce(DataFrame.unionByName, profiles).orderBy("position").drop("position")
 
 
 def exact_duplicate_rows(sales: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Session helpers: where jobs keep their outputs and state.
 
 Jobs that write tables, stream state or cut lineage keep them under the shared
-folder the cluster names in ``spark.checkpoint.dir``; they never fall back to a
-machine-local temporary folder. Each run takes a fresh sub-folder.
+folder the cluster names in ``spark.checkpoint.dir``; on a cluster they never fall
+back to a machine-local temporary folder. Each run takes a fresh sub-folder.
 """
 
 from __future__ import annotations
@@ -33,12 +33,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` with its lineage cut by a reliable checkpoint in the shared folder.
 
-    The folder is the session's ``spark.checkpoint.dir``. A session without one
-    (a local session) gets a temporary folder of its own.
+    The folder is the session's ``spark.checkpoint.dir``. Without one, a session in
+    local mode gets a temporary folder; on a cluster it is an error, as executors
+    couldn't read each other's files.
     """
     spark = df.sparkSession
     context = spark.sparkContext
     if not context.getCheckpointDir():
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="baristat-"))
+        alone = context.master == "local" or context.master.startswith("local[")
+        own = alone and not spark.conf.get(CHECKPOINT_SETTING, None)
+        folder = tempfile.mkdtemp(prefix="baristat-") if own else checkpoint_root(spark)
+        context.setCheckpointDir(folder)
     return df.checkpoint()

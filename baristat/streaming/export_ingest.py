@@ -38,8 +38,12 @@ def start_export_ingest(
     checkpoint_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start loading a stream of raw export lines into the curated table and the quarantine."""
-    unique_lines = lines.dropDuplicates(LINE_KEY)
+    """Start loading a stream of raw export lines into the curated table and the quarantine.
+
+    Lines without a number cannot be told from each other and are all loaded.
+    """
+    numbered = F.col("line_no").isNotNull()
+    unique_lines = lines.where(numbered).dropDuplicates(LINE_KEY).union(lines.where(~numbered))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         checked = validate_export_lines(batch).withColumn(BATCH, F.lit(batch_id)).persist()
