@@ -102,3 +102,20 @@ def test_a_report_is_published_whole_or_not_at_all(spark, monkeypatch):
     second = publishing.publish_report(spark, sales, calendar, path)
     assert sizes(second) == sizes(first)
     assert {r.path for r in second.collect()}.isdisjoint(r.path for r in first.collect())
+
+
+def test_rows_that_arrive_during_a_run_are_in_no_page(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    golden_sales(spark).write.parquet(f"{path}/sales")
+    build = publishing.outputs.build_store_product_page
+
+    def build_while_rows_arrive(*args):
+        golden_sales(spark).write.mode("append").parquet(f"{path}/sales")
+        return build(*args)
+
+    monkeypatch.setattr(publishing.outputs, "build_store_product_page", build_while_rows_arrive)
+    published = publishing.publish_report(spark, spark.read.parquet(f"{path}/sales"), golden_calendar(spark), f"{path}/report")
+    tables = {r.table_name: spark.read.parquet(r.path) for r in published.where("page <> 'trends_demand_page'").collect()}
+    assert spark.read.parquet(f"{path}/sales").count() == 20
+    assert tables["overview_kpis"].first().total_revenue == Decimal("51.50")
+    assert tables["store_scorecard"].agg(F.sum("revenue")).first()[0] == Decimal("51.50")
