@@ -8,10 +8,14 @@ equal bins stay as likely as the sets are similar, in small sets too. Bins in
 groups of ``BAND_BINS`` are the keys of buckets. Sets with a similarity of 0.8
 share no bucket with a probability below 1 in 10 million.
 
-A bucket is never compared pair by pair. Stars bound the number of candidates:
-every member is compared with a few members drawn as centres, on the full sets.
-Groups that links have joined are then one, and new stars are drawn between
-what is left apart.
+Stars bound the number of candidates: every member of a bucket is compared with
+a few members taken as centres, on the full sets. Edited copies of a text often
+have more in common with that text than with each other, so the first centre of a
+bucket is its most central member, the one that meets most others over all its
+buckets. Groups that links have joined are then one, and new stars are drawn
+between what is left apart. A link between two texts that are no centres and that
+no chain of other links connects can be missed; comparing the pairs left apart one
+by one finds these too, at a cost that grows with the square of a bucket.
 """
 
 from __future__ import annotations
@@ -26,8 +30,8 @@ from baristat.session import checkpointed
 
 BINS = 128
 BAND_BINS = 4
-#: Centres drawn in each bucket in one round.
-CENTRES = 4
+#: Members of each bucket drawn at random as centres in later rounds, beside the central ones.
+DRAWN_CENTRES = 2
 #: Rounds of stars. Groups of thousands with few similar pairs gain from more.
 ROUNDS = 2
 #: Tables of node numbers are sent to every executor up to this many rows, and the
@@ -107,59 +111,78 @@ def _broadcast_if(table: DataFrame, numbers: int) -> DataFrame:
 def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
     """Members of each bucket paired with its centres: ``node``, ``root`` and ``centre``.
 
-    A centre is the member nearest to a random number by exclusive or, so centres
-    are found by aggregates, however large a bucket is. In the first round all
-    buckets use the same numbers: documents that meet in many buckets then mostly
-    meet the same centres, and few pairs join most of them. Later each bucket
-    draws its own. Buckets with one root only are left out.
+    Centres are found by aggregates, however large a bucket is. In the first round
+    a bucket has one, its most central member, which is mostly the same in all
+    buckets of a group. Later the roots of a bucket are dealt to two halves and the
+    most central member of each half is a centre, so that one at least is outside
+    the group that is largest so far; others are drawn by their distance to a
+    random number by exclusive or. Buckets with one root only are left out.
     """
-    seeds = [F.xxhash64(F.col("key") if turn else F.lit(0), F.lit(turn), F.lit(i)) for i in range(CENTRES)]
-    drawn = members.groupBy("key").agg(
-        *(F.min(F.col("node").bitwiseXOR(seed)).alias(f"c{i}") for i, seed in enumerate(seeds)),
-        (F.min("root") < F.max("root")).alias("apart"),
-    )
-    centres = F.array_distinct(F.array(*(F.col(f"c{i}").bitwiseXOR(seed) for i, seed in enumerate(seeds))))
-    stars = drawn.where("apart").select("key", centres.alias("centres"))
-    return members.join(stars, "key").select("node", "root", F.explode("centres").alias("centre")).distinct()
-
-
-def similar_roots(members: DataFrame, sets: DataFrame, similarity_percent: int) -> DataFrame:
+    central = F.struct("met", "node")
+    if turn:
+        half = F.xxhash64("root", F.lit(turn)).bitwiseAND(F.lit(1))
+        seeds = [F.xxhash64("key", F.lit(turn), F.lit(i)) for i in range(DRAWN_CENTRES)]
+        found = [F.max(F.when(half == i, central))["node"] for i in range(2)]
+        found += [F.min(F.col("node").bitwiseXOR(seed)).bitwiseXOR(F.first(seed)) for seed in seeds]
+    else:
+        found = [F.max(central)["node"]]
+    centres = F.array_distinct(F.array_compact(F.array(*found)))
+    stars = members.groupBy("key").agg(centres.alias("centres"), (F.min("root") < F.max("root")).alias("apart"))
+    paired = members.join(stars.where("apart").drop("apart"), "key")
+    return paired.select("node", "root", F.explode("centres").alias("centre")).distinct()
+
+
+def _pairs_apart(members: DataFrame) -> DataFrame:
+    """All pairs of members of a bucket that have different roots, as ``_star_pairs`` gives them."""
+    others = members.select("key", F.col("node").alias("centre"), F.col("root").alias("other_root"))
+    return members.join(others, "key").where("node < centre and root <> other_root").select("node", "root", "centre").distinct()
+
+
+def similar_roots(members: DataFrame, sets: DataFrame, similarity_percent: int, every_pair: bool = False) -> DataFrame:
     """``node`` and ``root`` of every member: equal roots for nodes that similar pairs in buckets connect.
 
-    ``members`` has a row for each bucket ``key`` and ``node``, ``sets`` the
-    ``runs`` of each node. Every link is confirmed on both full sets, and no pair
-    is compared twice.
+    ``members`` has a row for each bucket ``key`` and ``node``, with the number of
+    members ``met`` in all buckets of the node; ``sets`` has the ``runs`` of each
+    node. Every link is confirmed on both full sets. With ``every_pair``, pairs that
+    the stars leave apart are compared as well.
     """
     in_both = F.size(F.array_intersect("runs", "centre_runs")).cast("bigint")
     in_any = F.size("runs") + F.size("centre_runs") - in_both
     members = members.withColumn("root", F.col("node"))
     compared = None
-    for turn in range(ROUNDS):
+    for turn in range(ROUNDS + every_pair):
         roots = members.select("node", "root").distinct()
-        pairs = _star_pairs(members, turn).join(roots.toDF("centre", "centre_root"), "centre").where("root <> centre_root")
+        pairs = _star_pairs(members, turn) if turn < ROUNDS else _pairs_apart(members)
+        pairs = pairs.join(roots.toDF("centre", "centre_root"), "centre").where("root <> centre_root")
         if compared:
             pairs = pairs.join(compared, ["node", "centre"], "left_anti")
         pairs = checkpointed(pairs)
-        used = pairs.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
-        used_sets = sets.join(_broadcast_if(used, used.count()), "node", "left_semi")
-        drawn = pairs.select(F.col("centre").alias("node")).distinct()
-        centres = checkpointed(used_sets.join(_broadcast_if(drawn, drawn.count()), "node", "left_semi").toDF("centre", "centre_runs"))
+        drawn = checkpointed(pairs.select(F.col("centre").alias("node")).distinct())
+        centres = checkpointed(sets.join(_broadcast_if(drawn, drawn.count()), "node", "left_semi").toDF("centre", "centre_runs"))
         in_centres = centres.agg(F.sum(F.size("centre_runs"))).first()[0] or 0
+        used = checkpointed(pairs.select("node").distinct())
         linked = (
-            pairs.join(used_sets, "node")
+            pairs.join(sets.join(_broadcast_if(used, used.count()), "node", "left_semi"), "node")
             .join(_broadcast_if(centres, in_centres), "centre")
             .where(in_both * 100 >= in_any * similarity_percent)
         )
         found = checkpointed(linked.select(F.col("root").alias("a"), F.col("centre_root").alias("b")).distinct())
         joined = connected_components(found).toDF("root", "component")
-        members = checkpointed(members.join(joined, "root", "left").select("key", "node", F.coalesce("component", "root").alias("root")))
+        members = checkpointed(
+            members.join(joined, "root", "left").select("key", "node", "met", F.coalesce("component", "root").alias("root"))
+        )
         pairs = pairs.select("node", "centre")
         compared = compared.union(pairs) if compared else pairs
     return members.select("node", "root").distinct()
 
 
 def near_duplicate_components(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n_words: int = 5, similarity_percent: int = 80
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    n_words: int = 5,
+    similarity_percent: int = 80,
+    every_pair: bool = False,
 ) -> DataFrame:
     """One narrow row per document: ``id``, ``n_runs`` (the size of its set) and ``component``.
 
@@ -171,6 +194,9 @@ def near_duplicate_components(
     linked to nothing. Ids may be null or repeat: null ids count only where a
     component has no other. Other columns are not read. An empty table gives an
     empty table. Equal sets, told by a 64-bit hash, count as one from the start.
+
+    ``every_pair`` also compares the pairs that stars leave apart, so that no link
+    within a bucket is missed. Its time grows with the square of the largest group.
     """
     text_hash = F.xxhash64(text_col)
     summary = _summaries(F.col(text_col), n_words)
@@ -180,13 +206,14 @@ def near_duplicate_components(
         )
     )
     keyed = marked.where("node is not null").dropDuplicates(["node"]).select("node", "text_hash", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg((F.min("node") < F.max("node")).alias("shared")).where("shared").select("key")
+    shared = keyed.groupBy("key").agg(F.count("node").alias("size")).where("size > 1")
     members = checkpointed(keyed.join(shared, "key"))
-    wanted = checkpointed(members.select("node", "text_hash").distinct())
+    wanted = checkpointed(members.groupBy("node", "text_hash").agg(F.sum("size").alias("met")))
     texts = docs.select(text_hash.alias("text_hash"), F.col(text_col).alias("text"))
-    texts = texts.join(_broadcast_if(wanted, 2 * wanted.count()), "text_hash").dropDuplicates(["node"])
+    texts = texts.join(_broadcast_if(wanted.drop("met"), 2 * wanted.count()), "text_hash").dropDuplicates(["node"])
     sets = checkpointed(texts.select("node", _runs(F.col("text"), n_words).alias("runs")))
-    roots = similar_roots(members.select("key", "node"), sets, similarity_percent)
+    members = members.select("key", "node").join(wanted.select("node", "met"), "node")
+    roots = similar_roots(members, sets, similarity_percent, every_pair)
     nodes = marked.where("node is not null").groupBy("node").agg(F.min("id").alias("least_id"))
     named = nodes.join(roots, "node", "left").select("node", "least_id", F.coalesce("root", "node").alias("root"))
     least = named.groupBy("root").agg(F.min("least_id").alias("component"))

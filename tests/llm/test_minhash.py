@@ -45,6 +45,37 @@ def test_groups_equal_all_pairs(spark):
     assert sorted((r["id"], r["n_runs"], r["component"]) for r in found) == sorted((i, len(s), expected[i]) for i, s in sets)
 
 
+def edited_copies(size):
+    """A made-up text and ``size`` copies that each differ from it in other places."""
+    rng = random.Random(8)
+    base = [f"word{rng.randrange(10**6)}" for _ in range(160)]
+    copies = []
+    for i in range(size):
+        copy = list(base)
+        for place in rng.sample(range(4, 150), 4):
+            copy[place] = f"edit{i}at{place}"
+        copies.append(" ".join(copy))
+    return [*copies[: size // 2], " ".join(base), *copies[size // 2 :]]
+
+
+def test_copies_join_through_the_text_they_were_edited_from(spark):
+    texts = edited_copies(1500)
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA)
+    found = minhash.near_duplicate_components(docs, n_words=4).collect()
+    assert [r["id"] for r in found if r["component"] != 0] == []
+
+
+def test_pairs_left_apart_are_compared_on_request(spark):
+    """Links found without any star, by comparing the members of each bucket."""
+    sets = {1: range(10), 2: range(1, 11), 3: range(2, 12), 4: range(50, 60)}
+    members = spark.createDataFrame([(7, node, 4, node) for node in sets], "key bigint, node bigint, met bigint, root bigint")
+    pairs = minhash._pairs_apart(members)
+    assert sorted((r["node"], r["centre"]) for r in pairs.collect()) == list(combinations(sets, 2))
+    runs = spark.createDataFrame([(node, list(of)) for node, of in sets.items()], "node bigint, runs array<bigint>")
+    roots = minhash.similar_roots(members.drop("root"), runs, 80, every_pair=True)
+    assert sorted((r["node"], r["root"]) for r in roots.collect()) == [(1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_null_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "the same text", "", ""), (None, "the same text", "", ""), (4, "the same  TEXT", "", ""), (None, None, "", "")], SCHEMA)
     found = minhash.near_duplicate_components(docs).collect()
