@@ -33,6 +33,7 @@ from pyspark.sql.types import (
 
 from baristat.functions.calendar import month_start
 from baristat.functions.measures import line_value
+from baristat.session import state_on_disk
 from baristat.streaming.upsert import PartitionedSummary, add_rows, replace_rows
 
 STORE = "store_location"
@@ -174,7 +175,8 @@ def start_daily_totals_upsert(
         )
         if available_now:
             writer = writer.trigger(availableNow=True)
-        return writer.start()
+        with state_on_disk(spark):
+            return writer.start()
 
     return [start(sums, sums_table, "sums"), start(records, records_table, "records")]
 
