@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
 
 from baristat.schema import TRANSACTION_COLUMNS, TRANSACTIONS
+from baristat.session import few_partitions
 
 BROKEN_LINE = "_broken_line"
 
@@ -119,7 +120,8 @@ def import_sales_csv(
     See ``read_extract`` for the arguments and ``misfit_lines`` for what was set
     aside. Nothing is written over: an existing table is an error.
     """
-    read_extract(spark, path, sep, date_format, multi_line).write.partitionBy("fits").parquet(table_path)
+    with few_partitions(spark, 2):
+        read_extract(spark, path, sep, date_format, multi_line).write.partitionBy("fits").parquet(table_path)
     return spark.read.parquet(table_path).where("fits = 'true'").select(*TRANSACTION_COLUMNS)
 
 
