@@ -19,6 +19,8 @@ from baristat.schema import TRANSACTION_COLUMNS
 
 # Leading or trailing white space of a text value.
 EDGE_SPACE = r"^\s+|\s+$"
+# Size of the bitmap of repeated row hashes: at most two million words.
+HASH_BITS = 2**27
 
 
 def _distinct_rows(sales: DataFrame) -> DataFrame:
@@ -91,8 +93,21 @@ def column_null_profile(sales: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_rows(sales: DataFrame) -> DataFrame:
-    """Rows that occur more than once (all eleven columns equal), with their copy count."""
-    return _distinct_rows(sales).where(F.col("copies") >= 2)
+    """Rows that occur more than once (all eleven columns equal, NULL equal to NULL), with their copy count.
+
+    Whole rows are wide, so rows that surely have no copy are left out before
+    rows are compared. The hashes that occur more than once are marked in a
+    bitmap of ``HASH_BITS`` bits, held as 64-bit words. It is small enough to
+    broadcast however many copies there are. A row whose hash is marked by
+    chance only costs its shuffle.
+    """
+    bit = F.pmod(F.xxhash64(*TRANSACTION_COLUMNS), F.lit(HASH_BITS))
+    several = sales.groupBy(F.xxhash64(*TRANSACTION_COLUMNS).alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n >= 2")
+    marked = several.select(F.pmod("hash", F.lit(HASH_BITS)).alias("bit"))
+    words = marked.groupBy(F.expr("bit div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits"))
+    rows = sales.select(*TRANSACTION_COLUMNS, bit.alias("bit"))
+    may_repeat = rows.join(F.broadcast(words), F.expr("bit div 64 = word and getbit(bits, int(bit % 64)) = 1"), "left_semi")
+    return may_repeat.groupBy(*TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def store_name_variants(sales: DataFrame) -> DataFrame:
