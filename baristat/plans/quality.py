@@ -23,42 +23,29 @@ EDGE_SPACE = r"^\s+|\s+$"
 HASH_BITS = 2**27
 
 
-def _distinct_rows(sales: DataFrame) -> DataFrame:
-    """Distinct rows over all eleven columns (NULL equal to NULL) with their copy count."""
-    return sales.groupBy(*TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-
-
 def grain_profile(sales: DataFrame) -> DataFrame:
     """One row: rows, NULL-id rows, distinct ids, ids on several rows, distinct and repeated rows, date span.
 
-    Built as a chain of aggregates (distinct rows, then ids, then one total) with
-    no join, so every step is a partial aggregate followed by a shuffle.
+    Only ids are shuffled for the figures about ids, and only rows that may have
+    copies for those about repeated rows (see ``exact_duplicate_rows``).
     """
-    per_id = _distinct_rows(sales).groupBy("transaction_id").agg(
-        F.sum("copies").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_distinct"),
-        F.min("transaction_date").alias("min_date"),
-        F.max("transaction_date").alias("max_date"),
-    )
     has_id = F.col("transaction_id").isNotNull()
-    total = per_id.agg(
-        F.sum("n_rows").alias("row_count"),
-        F.sum(F.when(~has_id, F.col("n_rows")).otherwise(0)).alias("null_id_rows"),
+    n_rows = F.col("n_rows")
+    ids = sales.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n_rows")).agg(
+        F.coalesce(F.sum(n_rows), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(~has_id, n_rows)), F.lit(0)).alias("null_id_rows"),
         F.count("transaction_id").alias("distinct_ids"),
-        F.count(F.when(has_id & (F.col("n_rows") >= 2), F.lit(1))).alias("ids_on_several_rows"),
-        F.sum("n_distinct").alias("distinct_rows"),
-        F.min("min_date").alias("min_date"),
-        F.max("max_date").alias("max_date"),
+        F.count(F.when(has_id & (n_rows >= 2), F.lit(1))).alias("ids_on_several_rows"),
     )
-    return total.select(
-        F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.coalesce(F.col("null_id_rows"), F.lit(0)).cast("bigint").alias("null_id_rows"),
-        F.col("distinct_ids").cast("bigint"),
-        F.col("ids_on_several_rows").cast("bigint"),
-        F.coalesce(F.col("distinct_rows"), F.lit(0)).cast("bigint").alias("distinct_rows"),
-        (F.coalesce(F.col("row_count"), F.lit(0)) - F.coalesce(F.col("distinct_rows"), F.lit(0)))
-        .cast("bigint")
-        .alias("repeated_row_copies"),
+    repeated = exact_duplicate_rows(sales).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_row_copies"))
+    span = sales.agg(F.min("transaction_date").alias("min_date"), F.max("transaction_date").alias("max_date"))
+    return ids.crossJoin(repeated).crossJoin(span).select(
+        "row_count",
+        "null_id_rows",
+        "distinct_ids",
+        "ids_on_several_rows",
+        (F.col("row_count") - F.col("repeated_row_copies")).alias("distinct_rows"),
+        "repeated_row_copies",
         "min_date",
         "max_date",
     )
