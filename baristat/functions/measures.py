@@ -12,12 +12,24 @@ averages. Three different counts are in use and each keeps its own name:
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,2)"
 
 
+class DistinctValues(NamedTuple):
+    """How many distinct non-null values ``column`` has, as a measure beside others in ``summarize``."""
+
+    column: str
+
+
+#: ``records()`` as a measure beside others.
+RECORDS = DistinctValues("transaction_id")
+
+
 def line_value() -> Column:
     """Exact line value ``unit_price * transaction_qty``; NULL if either is NULL.
 

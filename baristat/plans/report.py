@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from baristat.functions.calendar import hour_of_time, month_start, weekday_name, weekday_number
-from baristat.functions.measures import MONEY, line_value, lines, records, revenue, units
+from baristat.functions.measures import MONEY, RECORDS, line_value, lines, records, revenue, units
 from baristat.functions.numeric import round_ratio, scaled_integer
 from baristat.operators.baseline import holiday_vs_weekday_baseline
 from baristat.operators.ranking import rank_within
@@ -114,7 +114,7 @@ def overview_kpis(sales: DataFrame) -> DataFrame:
         {
             "total_revenue": revenue(),
             "total_units_sold": units(),
-            "transaction_records": records(),
+            "transaction_records": RECORDS,
             "avg_record_value": mean_line_value(),
         },
     )
@@ -162,7 +162,7 @@ def store_scorecard(sales: DataFrame) -> DataFrame:
         {
             "revenue": revenue(),
             "units_sold": units(),
-            "records": records(),
+            "records": RECORDS,
             "avg_record_value": mean_line_value(),
             "avg_record_quantity": mean_quantity(),
         },

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from baristat.functions.calendar import month_start
-from baristat.functions.measures import MONEY, records, revenue, rows, units
+from baristat.functions.measures import MONEY, RECORDS, records, revenue, rows, units
 from baristat.functions.numeric import round_ratio, scaled_integer
 from baristat.operators.change import period_change
 from baristat.operators.summarize import dated, summarize
@@ -23,7 +23,7 @@ def daily_revenue_by_store(sales: DataFrame) -> DataFrame:
     return summarize(
         dated(sales),
         [STORE, "transaction_date"],
-        {"revenue": revenue(), "units": units(), "lines": rows(), "records": records()},
+        {"revenue": revenue(), "units": units(), "lines": rows(), "records": RECORDS},
     )
 
 
