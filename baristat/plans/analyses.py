@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baristat.functions.measures import MONEY, line_value, records, revenue, units
+from baristat.functions.measures import MONEY, RECORDS, line_value, records, revenue, units
 from baristat.functions.numeric import round_ratio, scaled_integer
 from baristat.operators import baseline
 from baristat.operators.change import period_change
@@ -37,7 +37,7 @@ def overall_kpis(sales: DataFrame) -> DataFrame:
         {
             "total_revenue": revenue(),
             "total_units_sold": units(),
-            "transactions_records": records(),
+            "transactions_records": RECORDS,
         },
     )
 
