@@ -45,7 +45,7 @@ def overall_kpis(sales: DataFrame) -> DataFrame:
 def store_kpis(sales: DataFrame) -> DataFrame:
     """Revenue, units and distinct records per store, highest revenue first."""
     return summarize(
-        sales, [STORE], {"revenue": revenue(), "units_sold": units(), "transactions": records()}
+        sales, [STORE], {"revenue": revenue(), "units_sold": units(), "transactions": RECORDS}
     ).orderBy(F.desc("revenue"), STORE)
 
 
