@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baristat.functions.measures import MONEY, RECORDS, line_value, records, revenue, units
+from baristat.functions.measures import MONEY, RECORDS, line_value, revenue, units
 from baristat.functions.numeric import round_ratio, scaled_integer
 from baristat.operators import baseline
 from baristat.operators.change import period_change
@@ -67,7 +67,7 @@ def product_revenue(sales: DataFrame) -> DataFrame:
         {
             "total_revenue_product": revenue(),
             "units_sold": units(),
-            "total_transactions": records(),
+            "total_transactions": RECORDS,
         },
     ).orderBy(F.desc("total_revenue_product"), "product_detail")
 
@@ -80,7 +80,7 @@ def category_revenue(sales: DataFrame) -> DataFrame:
         {
             "category_revenue": revenue(),
             "units_sold": units(),
-            "total_transactions": records(),
+            "total_transactions": RECORDS,
         },
     ).orderBy(F.desc("category_revenue"), "product_category")
 
@@ -93,7 +93,7 @@ def product_category_revenue(sales: DataFrame) -> DataFrame:
         {
             "total_revenue_product": revenue(),
             "units_sold": units(),
-            "total_transactions": records(),
+            "total_transactions": RECORDS,
         },
     ).orderBy(F.desc("total_revenue_product"), "product_detail", "product_category")
 
