@@ -5,12 +5,14 @@ dynamic programming over its prefixes. An automaton over the vocabulary finds
 the tokens that end at each position; exactly one of them is compatible with the
 last token of the prefix before it, and is the last token of this prefix.
 Following these last tokens back from the word's end gives its ids, the same
-that merging pairs by rank gives, in time linear in its length.
+that merging pairs by rank gives, in time linear in its length. Except in very
+long words, only prefixes that a longer one asks for are worked out.
 """
 
 from __future__ import annotations
 
 import json
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -19,13 +21,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession, functions as F
 
-from baristat.llm.merges import MEMO_LIMIT, Merges, byte_symbols, tokenizer_text
+from baristat.llm.merges import Memo, Merges, byte_symbols, tokenizer_text
 
-#: The split pattern of byte-level BPE: contractions, letters, digits, other signs, white space.
+#: The split pattern of byte-level BPE: letters (first, as most words are), contractions, digits, other signs, white space.
 WORDS = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
+    r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
     r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 )
+#: Bytes from which on a word's prefixes are all worked out in order, which takes less memory for each.
+LONG_WORD = 1000
 
 
 class ByteBpe:
@@ -33,48 +37,79 @@ class ByteBpe:
 
     def __init__(self, tokenizer_json: str):
         self.merges = Merges(tokenizer_json)
-        self.lengths = {i: len(token) for token, i in self.merges.ids.items()}
+        to_byte = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+        self.bytes = {i: bytes(to_byte[c] for c in token) for token, i in self.merges.ids.items()}
+        tokens = {token.decode("latin-1"): i for i, token in self.bytes.items()}
         self.automaton = ahocorasick.Automaton()
-        for token, i in self.merges.ids.items():
-            self.automaton.add_word(token, i)
+        # In the order of their merges, as a node tries its branches in the order they came.
+        for token, i in sorted(tokens.items(), key=lambda item: item[1]):
+            if len(token) > 1:
+                self.automaton.add_word(token, i)
         self.automaton.make_automaton()
-        self.table = dict(enumerate(byte_symbols()))
+        self.single = {token: i for token, i in tokens.items() if len(token) == 1}
+        self.lengths = {i: len(token) for token, i in tokens.items()}
+        #: For each token the next shorter one that it ends with.
+        self.shorter = {i: next((tokens[token[n:]] for n in range(1, len(token)) if token[n:] in tokens), None) for token, i in tokens.items()}
         self.added = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
-        to_byte = {symbol: byte for byte, symbol in self.table.items()}
-        self.bytes = {i: bytes(to_byte[c] for c in token) for token, i in self.merges.ids.items()}
         self.bytes |= {i: content.encode() for content, i in self.added.items()}
-        self.known: dict[str, bytes] = {}
+        self.known = Memo(lambda word: array("i", self.word_ids(word)).tobytes())
 
     def word_ids(self, word: str) -> list[int]:
         """The ids of one word of the split pattern."""
-        text = word.encode().decode("latin-1").translate(self.table)
-        last: list[int | None] = [None] * (len(text) + 1)
-        for end, token in self.automaton.iter(text):
-            if last[end + 1] is None:
-                start = end + 1 - self.lengths[token]
-                if start == 0 or (last[start] is not None and self.merges.compatible(last[start], token)):
-                    last[end + 1] = token
-        ids, end = [], len(text)
-        while end:
+        text = word.encode().decode("latin-1")
+        last = self._needed_prefixes(text) if len(text) < LONG_WORD else self._all_prefixes(text)
+        ids, end = [], len(text) - 1
+        while end >= 0:
             ids.append(last[end])
             end -= self.lengths[last[end]]
         return ids[::-1]
 
+    def _needed_prefixes(self, text: str) -> dict[int, int]:
+        """By position, the last token of the prefix that ends there, for the prefixes that the whole word needs."""
+        # Of the tokens that end at one position the automaton gives the longest first; it leaves out single bytes.
+        longest = dict(list(self.automaton.iter(text))[::-1])
+        single, lengths, shorter, compatible = self.single, self.lengths, self.shorter, self.merges.compatible
+        last: dict[int, int] = {}
+        waiting: list[tuple[int, int]] = []
+        end = position = len(text) - 1
+        token = longest.get(end) or single[text[end]]
+        while end not in last:
+            start = position - lengths[token]
+            if start >= 0:
+                before = last.get(start)
+                if before is None:
+                    waiting.append((position, token))
+                    position, token = start, longest.get(start) or single[text[start]]
+                    continue
+                if not compatible[before, token]:
+                    token = shorter[token]
+                    continue
+            last[position] = token
+            if waiting:
+                position, token = waiting.pop()
+        return last
+
+    def _all_prefixes(self, text: str) -> list[int]:
+        """The last token of every prefix, in one list that first holds the longest token at each position."""
+        last, seen = [self.single[byte] for byte in text], -1
+        for end, token in self.automaton.iter(text):
+            if end > seen:
+                last[end], seen = token, end
+        for end, token in enumerate(last):
+            while (start := end - self.lengths[token]) >= 0 and not self.merges.compatible[last[start], token]:
+                token = self.shorter[token]
+            last[end] = token
+        return last
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text; the strings of added tokens are those tokens."""
-        known, out = self.known, []
+        out = []
         for part in self.specials.split(text) if self.specials else [text]:
             if part in self.added:
                 out.append(np.int32(self.added[part]).tobytes())
-                continue
-            for word in WORDS.findall(part):
-                ids = known.get(word)
-                if ids is None:
-                    ids = np.array(self.word_ids(word), np.int32).tobytes()
-                    if len(word) < 64 and len(known) < MEMO_LIMIT:
-                        known[word] = ids
-                out.append(ids)
+            else:
+                out.extend(map(self.known.__getitem__, WORDS.findall(part)))
         return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:

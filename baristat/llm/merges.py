@@ -10,13 +10,16 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
+from typing import Any
 
-#: Words or pairs of tokens whose results one Python worker remembers, those it meets first.
+#: Words or pairs of tokens, those it meets first, whose results one Python worker remembers for good.
 MEMO_LIMIT = 100_000
 WORD_END = "</w>"
 #: Added to the code of a word's last symbol where the tokenizer marks word ends.
 LAST = 0x4000
+#: The parts and the merge of a token that no merge made.
+SINGLE = (-1, -1, -1)
 
 
 def byte_symbols() -> list[str]:
@@ -41,6 +44,28 @@ def symbols(token: str) -> str:
     return token[: -len(WORD_END) - 1] + chr(ord(token[-len(WORD_END) - 1]) + LAST) if token.endswith(WORD_END) and len(token) > len(WORD_END) else token
 
 
+class Memo(dict):
+    """A function's results for words or pairs of tokens, each found when it is first looked up.
+
+    The first ``MEMO_LIMIT`` are kept for good. As many later ones are kept until
+    they fill their room, which is then cleared, so that words common only in
+    later texts are remembered too. Words of 64 characters or more are not kept.
+    """
+
+    def __init__(self, function: Callable[[Any], Any]):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, key: Any) -> Any:
+        result = self.function(key)
+        if len(key) < 64:
+            if len(self) >= 2 * MEMO_LIMIT:
+                for _ in range(MEMO_LIMIT):
+                    self.popitem()
+            self[key] = result
+        return result
+
+
 class Merges:
     """The vocabulary as strings of symbols, and which tokens may follow each other."""
 
@@ -54,36 +79,20 @@ class Merges:
             self.ids = dict(model["vocab"])
         self.ranks = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(rules)}
         self.parts = {self.ids[a + b]: (self.ids[a], self.ids[b], rank) for rank, (a, b) in enumerate(rules)}
-        self._known: dict[tuple[int, int], bool] = {}
-
-    def compatible(self, first: int, second: int) -> bool:
-        """Whether no merge joins parts of both tokens before each is whole."""
-        known = self._known.get((first, second))
-        if known is None:
-            known = self._never_merged(first, second)
-            if len(self._known) < MEMO_LIMIT:
-                self._known[first, second] = known
-        return known
-
-    def _growth(self, token: int, side: int) -> Iterator[tuple[int, float]]:
-        """A token's leftmost (0) or rightmost (1) parts over time, each with the rank of the merge that ends it."""
-        stages = [(token, math.inf)]
-        while token in self.parts:
-            rank, token = self.parts[token][2], self.parts[token][side]
-            stages.append((token, rank))
-        return reversed(stages)
-
-    def _never_merged(self, first: int, second: int) -> bool:
-        parts, others = self._growth(first, 1), self._growth(second, 0)
-        (part, part_end), (other, other_end) = next(parts), next(others)
-        while True:
-            rank = self.ranks.get((part, other), math.inf)
-            # Of equal merges the one further left comes first.
-            if rank < part_end and rank <= other_end and rank < math.inf:
-                return False
-            if part_end == other_end == math.inf:
-                return True
-            if part_end <= other_end:
-                part, part_end = next(parts)
+        #: By pair of tokens, whether no merge joins parts of both before each is whole.
+        self.compatible = Memo(self._never_merged)
+
+    def _never_merged(self, pair: tuple[int, int]) -> bool:
+        """Undoes the merges of both tokens, the latest first, and looks for an earlier one between the parts that meet."""
+        first, second = pair
+        limit = math.inf
+        while self.ranks.get((first, second), math.inf) >= limit:
+            (_, right, rank), (left, _, other_rank) = self.parts.get(first, SINGLE), self.parts.get(second, SINGLE)
+            if rank > other_rank:
+                first, limit = right, rank
+            elif other_rank >= 0:
+                # Of equal merges the one further left comes first.
+                second, limit = left, other_rank + 1
             else:
-                other, other_end = next(others)
+                return True
+        return False

@@ -71,7 +71,7 @@ class TokenCounter:
         ending += symbol
         for start, (last, count) in enumerate(ends):
             token = self.merges.ids.get(ending[start:])
-            if token is not None and (last is None or self.merges.compatible(last, token)):
+            if token is not None and (last is None or self.merges.compatible[last, token]):
                 added = count + 1
                 break
         ends += ((token, added),)

@@ -9,9 +9,9 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from baristat.llm import bpe, token_counts
+from baristat.llm import bpe, merges, token_counts
 from baristat.llm.jobs import token_digests
-from baristat.llm.merges import tokenizer_text
+from baristat.llm.merges import Merges, tokenizer_text
 
 COUNTING, ENCODING = "word_bpe_49k.json", "byte_bpe_50k.json"
 ODD = [
@@ -69,6 +69,34 @@ def test_any_text(counter, codec, libraries, text):
     check_count(counter, libraries[COUNTING], text)
 
 
+def test_a_word_that_is_one_token_needs_no_test_of_pairs(monkeypatch, libraries):
+    tested = []
+    never_merged = Merges._never_merged
+    monkeypatch.setattr(Merges, "_never_merged", lambda self, *pair: tested.append(pair) or never_merged(self, *pair))
+    codec = bpe.ByteBpe(tokenizer_text(ENCODING))
+    check_ids(codec, libraries[ENCODING], " international government")
+    assert not tested
+    check_ids(codec, libraries[ENCODING], " internationalgovernment")
+    assert tested
+
+
+def test_long_words_are_encoded_alike(monkeypatch, libraries):
+    monkeypatch.setattr(bpe, "LONG_WORD", 0)
+    codec = bpe.ByteBpe(tokenizer_text(ENCODING))
+    for text in [*ODD, " internationalgovernment antidisestablishmentarianism unbelievablythorough"]:
+        check_ids(codec, libraries[ENCODING], text)
+
+
+def test_memo_keeps_first_and_recent_results(monkeypatch):
+    monkeypatch.setattr(merges, "MEMO_LIMIT", 3)
+    asked = []
+    memo = merges.Memo(lambda word: asked.append(word) or word.upper())
+    for word in "a b c d e f g a b c g d".split() + ["x" * 64] * 2:
+        assert memo[word] == word.upper()
+    assert asked == [*"abcdefgd", "x" * 64, "x" * 64]
+    assert list(memo) == [*"abcgd"]
+
+
 def test_whole_table(spark, sample_dir, libraries):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").select("text").union(spark.createDataFrame([(None,), ("",)], "text string"))
     text = F.col("text")
